@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremap import rules as R
@@ -38,10 +38,23 @@ def classify_activity(c: Column | str, rules: R.Rules = R.ACTIVITY_RULES) -> Col
 
 
 def classify_equipment(c: Column | str, rules: R.Rules = R.EQUIPMENT_RULES) -> Column:
-    """Equipment group of a label, matched on its folded text."""
+    """Equipment group of a label, matched on its folded text.
+
+    For a column of already folded text use ``keyword_classifier`` directly;
+    ``classify_folded`` does that in two projections so the fold is
+    evaluated once per row rather than once per keyword.
+    """
     return keyword_classifier(fold_text(_col(c)), rules)
 
 
+def classify_folded(df: DataFrame, label: str, target: str,
+                    rules: R.Rules = R.EQUIPMENT_RULES) -> DataFrame:
+    """``df`` with ``target`` = group of the folded ``label`` column."""
+    tmp = f"_{target}_folded"
+    return (df.withColumn(tmp, fold_text(F.col(label)))
+            .withColumn(target, keyword_classifier(F.col(tmp), rules)).drop(tmp))
+
+
 def classify_facility(c: Column | str, rules: R.Rules = R.FACILITY_RULES) -> Column:
     """Facility group of a category label, matched on its lower-cased text."""
     return keyword_classifier(F.lower(_col(c)), rules)

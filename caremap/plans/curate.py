@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremap import rules as R
-from caremap.functions.classify import (classify_activity, classify_equipment,
-                                        classify_facility)
+from caremap.functions.classify import (classify_activity, classify_facility,
+                                        classify_folded)
 from caremap.functions.codes import (commune_number, municipality_code,
                                      normalize_department, pad_code,
                                      parse_decimal, trim_ascii,
@@ -105,12 +105,12 @@ def clean_equipment(equipment: DataFrame) -> DataFrame:
     """Equipment lines: de-duplicated on every raw column first, then
     projected, padded and typed; rows made equal by that all stay."""
     df = equipment.distinct()
-    return df.select(
+    df = df.select(
         pad_code("nofinesset", 9).alias("nofinesset"),
         *[c for c in ("nofinessej", "libde", "libta", "libclient") if c in df.columns],
         parse_decimal("capinstot").alias("capinstot"),
-        classify_equipment("libde").alias("groupe_equipement"),
     )
+    return classify_folded(df, "libde", "groupe_equipement")
 
 
 def attach_facility(children: DataFrame, facilities: DataFrame,

@@ -129,10 +129,11 @@ FROM registre_soins
 """
 
 CLEAN_EQUIPMENT_SQL = f"""
-SELECT {pad_sql('nofinesset', 9)} AS nofinesset, nofinessej, libde, libta, libclient,
-       {num_sql('capinstot')} AS capinstot,
-       {classifier_sql(_fold_sql('libde'), R.EQUIPMENT_RULES)} AS groupe_equipement
-FROM (SELECT DISTINCT * FROM registre_equip) r
+SELECT nofinesset, nofinessej, libde, libta, libclient, capinstot,
+       {classifier_sql('folded', R.EQUIPMENT_RULES)} AS groupe_equipement
+FROM (SELECT {pad_sql('nofinesset', 9)} AS nofinesset, nofinessej, libde, libta, libclient,
+             {num_sql('capinstot')} AS capinstot, {_fold_sql('libde')} AS folded
+      FROM (SELECT DISTINCT * FROM registre_equip) r) r2
 """
 
 DEPARTMENT_POPULATION_SQL = f"""
@@ -150,9 +151,9 @@ LEFT JOIN (
 
 def with_curated(facilities: str = CURATED_FACILITIES_SQL) -> str:
     return f"""WITH communes_c AS ({CURATED_COMMUNES_SQL}),
-f AS ({facilities}),
-a_clean AS ({CLEAN_ACTIVITIES_SQL}),
-e_clean AS ({CLEAN_EQUIPMENT_SQL}),
+f AS MATERIALIZED ({facilities}),
+a_clean AS MATERIALIZED ({CLEAN_ACTIVITIES_SQL}),
+e_clean AS MATERIALIZED ({CLEAN_EQUIPMENT_SQL}),
 a AS (SELECT ac.*, {', '.join('f.' + c.strip() for c in FACILITY_PAYLOAD.split(','))}
       FROM a_clean ac JOIN f ON ac.nofinesset = f.nofinesset),
 e AS (SELECT ec.*, f.nofinessej AS nofinessej_etab,

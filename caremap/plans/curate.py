@@ -64,9 +64,18 @@ def clean_facilities(facilities: DataFrame) -> DataFrame:
     their 18 raw columns after the id is padded and before the department
     is normalised, so rows that become equal later all stay.
     """
+    return normalise_facility_rows(facility_key_rows(facilities).distinct())
+
+
+def facility_key_rows(facilities: DataFrame) -> DataFrame:
+    """The 18 raw columns with the id padded: the rows de-duplication sees."""
     require_columns(facilities, FACILITY_REQUIRED, "facility table")
     df = select_present(facilities, R.FACILITY_COLUMNS)
-    df = df.withColumn("nofinesset", pad_code("nofinesset", 9)).distinct()
+    return df.withColumn("nofinesset", pad_code("nofinesset", 9))
+
+
+def normalise_facility_rows(df: DataFrame) -> DataFrame:
+    """Steps after de-duplication: codes, numbers, group and position."""
     x = parse_decimal("coordxet")
     y = parse_decimal("coordyet")
     lon, lat = lambert93_to_wgs84(x, y)
@@ -85,8 +94,13 @@ def prepare_facilities(facilities: DataFrame, communes: DataFrame,
                        departments: Sequence[str] | None = R.REGION_CODES) -> DataFrame:
     """Curated facility table of the given departments (None keeps all
     non-null departments)."""
-    curated = clean_facilities(facilities).join(
-        lookup_side(prepare_communes(communes)), "code_insee", "left")
+    return enrich_facilities(clean_facilities(facilities), communes, departments)
+
+
+def enrich_facilities(cleaned: DataFrame, communes: DataFrame,
+                      departments: Sequence[str] | None = R.REGION_CODES) -> DataFrame:
+    """Municipality join and department filter of cleaned facility rows."""
+    curated = cleaned.join(lookup_side(prepare_communes(communes)), "code_insee", "left")
     if departments is None:
         curated = curated.where(F.col("departement").isNotNull())
     else:
@@ -94,17 +108,26 @@ def prepare_facilities(facilities: DataFrame, communes: DataFrame,
     return curated.select(*[c for c in CURATED_FACILITY_COLUMNS if c in curated.columns])
 
 
-def clean_activities(activities: DataFrame) -> DataFrame:
-    """Care activities: 6 columns, padded id, group, exact de-duplication."""
+def activity_key_rows(activities: DataFrame) -> DataFrame:
+    """Care activities: 6 columns, padded id and group, before de-duplication."""
     df = select_present(activities, R.ACTIVITY_COLUMNS)
     return df.withColumn("nofinesset", pad_code("nofinesset", 9)).withColumn(
-        "groupe_activites", classify_activity("libactivite")).distinct()
+        "groupe_activites", classify_activity("libactivite"))
+
+
+def clean_activities(activities: DataFrame) -> DataFrame:
+    """Care activities: 6 columns, padded id, group, exact de-duplication."""
+    return activity_key_rows(activities).distinct()
 
 
 def clean_equipment(equipment: DataFrame) -> DataFrame:
     """Equipment lines: de-duplicated on every raw column first, then
     projected, padded and typed; rows made equal by that all stay."""
-    df = equipment.distinct()
+    return project_equipment(equipment.distinct())
+
+
+def project_equipment(df: DataFrame) -> DataFrame:
+    """Equipment steps after de-duplication on every raw column."""
     df = df.select(
         pad_code("nofinesset", 9).alias("nofinesset"),
         *[c for c in ("nofinessej", "libde", "libta", "libclient") if c in df.columns],

@@ -40,11 +40,6 @@ def fold_tables() -> tuple[str, str, dict[str, str]]:
     return "".join(src), "".join(dst), multi
 
 
-def multi_class(multi: dict[str, str]) -> str:
-    """Regex character class of the characters that fold to several."""
-    return "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in multi) + "]"
-
-
 def fold_text(c: Column | str) -> Column:
     """Fold a label as described in the module docstring."""
     c = F.col(c) if isinstance(c, str) else c
@@ -57,8 +52,12 @@ def fold_text(c: Column | str) -> Column:
     chars = F.regexp_extract_all(single, F.lit("(?s)."), 0)
     expanded = F.array_join(
         F.transform(chars, lambda ch: F.coalesce(F.try_element_at(lookup, ch), ch)), "")
-    decomposed = F.when(single.rlike(multi_class(multi)), expanded).otherwise(single)
+    # A row holds a multi-character fold iff deleting those characters
+    # shortens it; translate is a per-character hash lookup, far cheaper than
+    # a regex class of several hundred members.
+    has_multi = F.length(F.translate(single, "".join(multi), "")) < F.length(single)
+    decomposed = F.when(has_multi, expanded).otherwise(single)
     ascii_only = F.regexp_replace(decomposed, NON_ASCII, "")
     collapsed = F.regexp_replace(ascii_only, f"{ASCII_SPACE_CLASS}+", " ")
-    return F.lower(F.regexp_replace(collapsed, "^ | $", ""))
+    return F.lower(F.trim(collapsed))
 

@@ -11,9 +11,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings the jobs are tuned for: adaptive execution (coalescing, skew-join
-# splitting, runtime broadcast), UTC, no UI.
+# splitting), UTC, no UI. Broadcasts are never chosen from file-size
+# estimates (a compressed, skewed child table can look small and then be
+# broadcast whole); adaptive execution broadcasts a join side only once its
+# shuffled size has been measured below the runtime threshold, and the
+# explicit hints of ``operators.relational.lookup_side`` follow a row count.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

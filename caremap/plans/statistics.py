@@ -17,7 +17,7 @@ Per facility row the frame of ``facility_rows`` holds:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremap import rules as R
@@ -48,8 +48,12 @@ def facility_rows(cur: Curated, columns: tuple[str, ...] = (
         "departement", "libdepartement", "latitude", "nom_commune", "code_insee",
         "population", "groupe")) -> DataFrame:
     """Curated facility rows with their child figures (module docstring)."""
-    f = cur.facilities.select("nofinesset", *columns).withColumn(
-        "k", F.count(_one()).over(Window.partitionBy("nofinesset")))
+    # Versions per id come from an aggregate joined back rather than a window
+    # over the id, so an id holding many rows is counted map-side and its
+    # join partition can be split by adaptive execution.
+    base = cur.facilities.select("nofinesset", *columns)
+    versions = versions_by_id(cur).withColumnRenamed("nofinesset", "_id")
+    f = base.join(versions, base["nofinesset"].eqNullSafe(versions["_id"])).drop("_id")
     f = f.join(equipment_by_id(cur), "nofinesset", "left").join(
         activities_by_id(cur), "nofinesset", "left")
     return f.select(

@@ -40,15 +40,25 @@ def fold_tables() -> tuple[str, str, dict[str, str]]:
     return "".join(src), "".join(dst), multi
 
 
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@lru_cache(maxsize=1)
+def multi_map_sql() -> str:
+    """SQL map literal of the multi-character folds: one expression parsed
+    by Spark instead of a Python call per key and value."""
+    _, _, multi = fold_tables()
+    return "map(" + ", ".join(f"{_sql_string(k)}, {_sql_string(v)}"
+                              for k, v in multi.items()) + ")"
+
+
 def fold_text(c: Column | str) -> Column:
     """Fold a label as described in the module docstring."""
     c = F.col(c) if isinstance(c, str) else c
     src, dst, multi = fold_tables()
     single = F.translate(F.coalesce(c, F.lit("")), src, dst)
-    pairs = []
-    for k, v in multi.items():
-        pairs += [F.lit(k), F.lit(v)]
-    lookup = F.create_map(*pairs)
+    lookup = F.expr(multi_map_sql())
     chars = F.regexp_extract_all(single, F.lit("(?s)."), 0)
     expanded = F.array_join(
         F.transform(chars, lambda ch: F.coalesce(F.try_element_at(lookup, ch), ch)), "")

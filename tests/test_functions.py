@@ -178,3 +178,10 @@ def test_contains_like(spark, needle):
     lowered = needle.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ",
                                              "abcdefghijklmnopqrstuvwxyz"))
     assert got == [py_like(v, "%" + lowered + "%") for v in values]
+
+
+def test_fold_text_every_multi_character_fold(spark):
+    _, _, multi = text.fold_tables()
+    values = list(multi) + ["x" + "".join(multi) + " y"]
+    got = [r[0] for r in one_column(spark, values).select(text.fold_text("v")).collect()]
+    assert got == [py_fold(v) for v in values]

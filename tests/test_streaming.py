@@ -43,7 +43,10 @@ def test_facility_stream_equals_batch_and_survives_restart(spark):
     held = os.path.join(tempfile.mkdtemp(prefix="held-"), "50-late.csv")
     shutil.move(os.path.join(landing, "02.csv"), held)
     state = tempfile.mkdtemp(prefix="state-")
-    first = incremental_facility_ingest(spark, landing, communes, state)
+    # One file per micro-batch, so the repeated file arrives in a later batch
+    # than its original and de-duplication must work across batches.
+    first = incremental_facility_ingest(spark, landing, communes, state,
+                                        max_files_per_trigger=1)
     first_rows = first.count()
     shutil.move(held, os.path.join(landing, "50-late.csv"))
     again = incremental_facility_ingest(spark, landing, communes, state)

@@ -261,7 +261,8 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
         known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), dtype=bool)
         rows, at = rows[known], at[known]
         distinct, row = np.unique(rows, return_inverse=True)
-        return pa.table({"row_id": distinct, "n_known": np.bincount(row, minlength=len(distinct)), "base_score": np.bincount(row, np.log10(counts[at] + 1.0), minlength=len(distinct))})
+        score = np.bincount(row, np.log10(counts[at] + 1.0), minlength=len(distinct)).astype(np.float64)  # integers if empty
+        return pa.table({"row_id": distinct, "n_known": np.bincount(row, minlength=len(distinct)), "base_score": score})
 
     rare = of(WORDS).groupBy("bucket").cogroup(scored.where("bucket is not null").groupBy("bucket")).applyInArrow(look_up, "row_id long, n_known long, base_score double")
     texts = scored.where("bucket is null").select("doc_id", "row_id", "n_tokens", "n_known", "base_score", "score")

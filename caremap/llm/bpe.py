@@ -26,7 +26,7 @@ LEAF_CHARS = 16_384
 #: Rows encoded or decoded at a time, so that ids of few texts are in memory at once.
 BATCH_ROWS = 500
 #: Words remembered by each worker, and the longest of them.
-MEMO_WORDS, MEMO_CHARS = 250_000, 40
+MEMO_WORDS, MEMO_CHARS = 150_000, 40
 #: Characters around a cut in which a special token or an apostrophe form may have been torn.
 GUARD_CHARS = 16
 

@@ -200,18 +200,18 @@ class Region:
     def components(self) -> np.ndarray:
         """For every set the smallest index it reaches over links."""
         covered, compared = np.zeros(len(self.sets), dtype=bool), np.zeros(len(self.sets), dtype=bool)
-        windows: list[tuple[int, np.ndarray]] = []
+        pivots = []
         for x in range(len(self.sets)):
             if not covered[x]:
-                near, window = self.link(x)
-                covered[near], compared[x] = True, True
-                if len(window):
-                    windows.append((x, window))
-        for pivot, window in windows:
-            for y in window.tolist():
-                if not compared[y] and self.find(y) != self.find(pivot):
-                    self.link(y)
-                    compared[y] = True
+                covered[self.link(x)[0]], compared[x] = True, True
+                pivots.append(x)
+        # Windows matter only between components, and most regions are one by now.
+        if len({self.find(x) for x in pivots}) > 1:
+            for pivot in pivots:
+                for y in self.link(pivot)[1].tolist():
+                    if not compared[y] and self.find(y) != self.find(pivot):
+                        self.link(y)
+                        compared[y] = True
         return np.array([self.find(x) for x in range(len(self.sets))])
 
 

@@ -109,6 +109,5 @@ def lambert93_to_wgs84_bounded(x: Column, y: Column, digits: int = 6,
     """As ``lambert93_to_wgs84`` rounded to ``digits`` decimals, with both
     values null when the point falls outside the plausible box."""
     lon, lat = lambert93_to_wgs84(x, y)
-    lon_r, lat_r = F.round(lon, digits), F.round(lat, digits)
-    ok = within_bounds(lon_r, lat_r, lat_range, lon_range)
-    return F.when(ok, lon_r), F.when(ok, lat_r)
+    ok = within_bounds(lon, lat, lat_range, lon_range)
+    return F.when(ok, F.round(lon, digits)), F.when(ok, F.round(lat, digits))

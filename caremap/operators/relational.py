@@ -11,11 +11,6 @@ from caremap import rules as R
 from caremap.functions.codes import pad_code
 from caremap.functions.patterns import contains_like
 
-# A lookup side is broadcast only when a bounded count proves it holds at
-# most this many rows; beyond it the join is left to the planner
-# (sort-merge, or a runtime broadcast chosen by adaptive execution).
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input") -> None:
     """Raise ValueError when a needed column is missing."""
@@ -67,26 +62,7 @@ def filter_geolocated(df: DataFrame, wanted: bool | None) -> DataFrame:
     return df.where(both if wanted else ~both)
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven small."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
 def padded_ids(ids: DataFrame, column: str = "nofinesset") -> DataFrame:
     """Distinct requested ids, left-padded to 9 characters (never cut)."""
     return ids.select(pad_code(F.col(column), 9).alias("nofinesset")).where(
         F.col("nofinesset").isNotNull()).distinct()
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame,
-                             columns: Sequence[str]) -> Column:
-    cond = None
-    for c in columns:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond

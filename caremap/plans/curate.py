@@ -29,8 +29,8 @@ from caremap.functions.codes import (commune_number, municipality_code,
                                      parse_decimal, trim_ascii,
                                      truncated_number)
 from caremap.functions.geo import lambert93_to_wgs84
-from caremap.operators.relational import (filter_region, lookup_side,
-                                          require_columns, select_present)
+from caremap.operators.relational import (filter_region, require_columns,
+                                          select_present)
 from caremap.sources import registry
 
 COMMUNE_COLUMNS = ("code_insee", "nom_commune", "population",
@@ -100,7 +100,7 @@ def prepare_facilities(facilities: DataFrame, communes: DataFrame,
 def enrich_facilities(cleaned: DataFrame, communes: DataFrame,
                       departments: Sequence[str] | None = R.REGION_CODES) -> DataFrame:
     """Municipality join and department filter of cleaned facility rows."""
-    curated = cleaned.join(lookup_side(prepare_communes(communes)), "code_insee", "left")
+    curated = cleaned.join(prepare_communes(communes), "code_insee", "left")
     if departments is None:
         curated = curated.where(F.col("departement").isNotNull())
     else:

@@ -130,7 +130,7 @@ _LON, _LAT = lambert_sql("x", "y")
 
 GEOCODE_BOUNDED_SQL = f"""
 SELECT coordxet, coordyet,
-       CASE WHEN lat BETWEEN 41 AND 52 AND lon BETWEEN -5 AND 10 THEN lon END AS longitude,
-       CASE WHEN lat BETWEEN 41 AND 52 AND lon BETWEEN -5 AND 10 THEN lat END AS latitude
-FROM (SELECT coordxet, coordyet, round({_LON}, 6) AS lon, round({_LAT}, 6) AS lat
+       CASE WHEN lat BETWEEN 41 AND 52 AND lon BETWEEN -5 AND 10 THEN round(lon, 6) END AS longitude,
+       CASE WHEN lat BETWEEN 41 AND 52 AND lon BETWEEN -5 AND 10 THEN round(lat, 6) END AS latitude
+FROM (SELECT coordxet, coordyet, {_LON} AS lon, {_LAT} AS lat
       FROM (SELECT DISTINCT coordxet, coordyet, {_X} AS x, {_Y} AS y FROM registre_etab))"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -14,8 +13,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 # splitting), UTC, no UI. Broadcasts are never chosen from file-size
 # estimates (a compressed, skewed child table can look small and then be
 # broadcast whole); adaptive execution broadcasts a join side only once its
-# shuffled size has been measured below the runtime threshold, and the
-# explicit hints of ``operators.relational.lookup_side`` follow a row count.
+# shuffled size has been measured below the runtime threshold.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,15 +66,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

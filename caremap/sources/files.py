@@ -4,6 +4,7 @@ Spark can read: local, HDFS, object stores)."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,16 @@ class FileInfo:
     name: str
     size: int
 
+    @property
+    def uri(self) -> str:
+        """The path as a percent-encoded address, with the scheme other libraries know."""
+        scheme, colon, rest = self.path.partition(":")
+        if not colon:
+            return "file://" + quote(self.path)
+        if scheme == "file":
+            return "file:///" + quote(rest.lstrip("/"))
+        return ("s3" if scheme in ("s3a", "s3n") else scheme) + ":" + quote(rest)
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm

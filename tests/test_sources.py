@@ -67,9 +67,10 @@ def test_manifest_md5_and_line_counts(spark):
     write(folder, "a.csv", AWKWARD)
     write(folder, "b.csv", "h\n1\n2\n3\n", newline="\r\n")
     write(folder, "empty.csv", "")
+    write(folder, "a b é+%20.csv", "h\n1\n2\n")
     got = {r["file_name"]: (r["md5"], r["n_lines"]) for r in file_manifest(spark, folder).collect()}
     want = {}
-    for name in ("a.csv", "b.csv", "empty.csv"):
+    for name in ("a.csv", "b.csv", "empty.csv", "a b é+%20.csv"):
         data = open(os.path.join(folder, name), "rb").read()
         lines = len(data.replace(b"\r\n", b"\n").splitlines())
         want[name] = (hashlib.md5(data).hexdigest(), lines - 1)
@@ -102,3 +103,14 @@ def test_landing_ingest_checks_required_columns(spark):
     loaded = spark.read.parquet(os.path.join(target, "registre_soins")).collect()
     assert sorted(r["libactivite"] or "" for r in loaded) == ["", "Chirurgie"]
     assert len(R.LANDING_FILES) == 4
+
+
+def test_bounds_are_checked_before_rounding(spark):
+    from pyspark.sql import functions as F
+    from caremap.functions.geo import lambert93_to_wgs84, lambert93_to_wgs84_bounded
+    point = spark.createDataFrame([(700000.0, 6600000.0)], "x double, y double")
+    lat = point.select(lambert93_to_wgs84(F.col("x"), F.col("y"))[1]).first()[0]
+    rounded = round(lat, 6)
+    outside = (0.0, rounded) if lat > rounded else (rounded, 90.0)
+    bounded = lambert93_to_wgs84_bounded(F.col("x"), F.col("y"), lat_range=outside)
+    assert point.select(*bounded).first()[:] == (None, None)

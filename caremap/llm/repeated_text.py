@@ -13,7 +13,9 @@ fits no machine, so candidates meet in buckets first:
 3.  Each bucket sorts the suffixes of its text by their first min_bytes bytes, then by position. A
     suffix that agrees with its neighbour before it on all of them has an earlier copy.
 
-Exact copies of whole documents are settled by a hash and take no part in this.
+Exact copies of whole documents are settled by a hash and take no part in this. A passage that very
+many documents share does not fill one bucket: what a block of text already shows to be repeated goes
+straight on, and only one copy for each block is sent to the bucket of its anchor.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from caremap.llm.arrow_text import _CODES, _DOWN, _UP, BLOCK_BYTES, expand_ranges, mix, utf8
+from caremap.llm.arrow_text import _CODES, _DOWN, _UP, BLOCK_BYTES, blocks, expand_ranges, mix, utf8
 from caremap.llm.packed import bucket_count, bucket_of, deal, unpack
 from caremap.session import scratch_path
 
@@ -78,6 +80,11 @@ def string_anchors(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> Iter
         part = stop
 
 
+def anchor_names(anchors: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Bucket and lower half of every anchor's hash in one number."""
+    return anchors.astype(np.uint32).astype(np.uint64) | bucket_of(anchors, n_buckets).astype(np.uint64) << np.uint64(32)
+
+
 def _repeated_anchors(documents: DataFrame, n_buckets: int, min_bytes: int) -> DataFrame:
     """text_key and packed anchors of a text that other texts, or itself once more, hold too."""
 
@@ -87,16 +94,27 @@ def _repeated_anchors(documents: DataFrame, n_buckets: int, min_bytes: int) -> D
             _, new = np.unique(keys, return_index=True)  # copies within a batch count once
             batch, keys = batch.take(pa.array(new)), keys[new]
             for rows, _, _, anchors in string_anchors(*utf8(batch["text"]), min_bytes):
-                yield deal(bucket_of(anchors, n_buckets), n_buckets, anchors=anchors.astype(np.uint32), keys=keys[rows])
+                _, name, n_equal = np.unique(anchors, return_inverse=True, return_counts=True)
+                known = np.flatnonzero(n_equal[name] > 1)
+                if len(known):
+                    anchor, key = anchors[known], keys[rows[known]]
+                    yield deal(
+                        n_buckets + bucket_of(mix(key.astype(np.uint64)), n_buckets), 2 * n_buckets,
+                        anchors=anchor_names(anchor, n_buckets), keys=key)
+                sent = np.unique(name, return_index=True)[1]
+                yield deal(bucket_of(anchors[sent], n_buckets), n_buckets, anchors=anchors[sent].astype(np.uint32), keys=keys[rows[sent]])
 
     def share(table: pa.Table) -> pa.Table:
+        bucket = table["bucket"][0].as_py()
+        if bucket >= n_buckets:  # known to be repeated, and dealt by text already
+            return table.set_column(0, "bucket", pa.array(np.full(len(table), bucket - n_buckets, dtype=np.int32)))
         anchors, keys = unpack(table["anchors"], np.uint32), unpack(table["keys"], np.int64)
         order = np.argsort(anchors, kind="stable")
         anchors, keys = anchors[order], keys[order]
         again = np.zeros(len(anchors), dtype=bool)
         again[1:] = anchors[1:] == anchors[:-1]
         again[:-1] |= again[1:]
-        anchors = anchors[again].astype(np.uint64) | np.uint64(table["bucket"][0].as_py()) << np.uint64(32)
+        anchors = anchors[again].astype(np.uint64) | np.uint64(bucket) << np.uint64(32)
         return pa.Table.from_batches([deal(bucket_of(mix(keys[again].astype(np.uint64)), n_buckets), n_buckets, anchors=anchors, keys=keys[again])])
 
     def by_text(table: pa.Table) -> pa.Table:
@@ -138,6 +156,28 @@ def has_earlier_copy(text: np.ndarray, starts: np.ndarray, order_of: tuple[np.nd
     return out
 
 
+def piece_hashes(text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of every piece of text; pieces of the given lengths lie one after the other."""
+    place = expand_ranges(np.zeros(len(lengths), dtype=np.int64), lengths).astype(np.uint64)
+    sums = np.zeros(len(text) + 1, dtype=np.uint64)
+    np.cumsum(mix(place << np.uint64(8) | text), out=sums[1:])
+    ends = np.cumsum(lengths)
+    return mix(sums[ends] - sums[ends - lengths] + lengths.astype(np.uint64))
+
+
+def split_copies(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the earliest of equal pieces, and of their later copies.
+
+    A piece of the same document and start as the earliest one is the same piece from a repeated row,
+    and is in neither.
+    """
+    order = np.lexsort((starts, ids, hashes))
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = hashes[order[1:]] != hashes[order[:-1]]
+    leader = order[first][np.cumsum(first) - 1]
+    return order[first], order[(ids[order] != ids[leader]) | (starts[order] != starts[leader])]
+
+
 def _joined(starts: np.ndarray, ends: np.ndarray) -> list[dict[str, int]]:
     """Ranges in order, with those that touch or overlap made one."""
     order = np.argsort(starts, kind="stable")
@@ -156,33 +196,38 @@ def _repeated_ranges(candidates: DataFrame, n_buckets: int, min_bytes: int) -> D
             data, bounds = utf8(batch["text"])
             ids, wanted = batch["doc_id"].to_numpy(zero_copy_only=False), [np.frombuffer(a, dtype=np.uint64) for a in batch["anchors"].to_pylist()]
             for rows, starts, counts, anchors in string_anchors(data, bounds, min_bytes):
-                name = anchors.astype(np.uint32).astype(np.uint64) | bucket_of(anchors, n_buckets).astype(np.uint64) << np.uint64(32)
+                name = anchor_names(anchors, n_buckets)
                 firsts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
                 kept = np.concatenate([np.isin(part, wanted[rows[f]]) for part, f in zip(np.split(name, firsts[1:]), firsts)])
                 rows, starts, counts, anchors = rows[kept], starts[kept], counts[kept], anchors[kept]
-                order = np.argsort(bucket_of(mix(anchors), n_texts), kind="stable")
-                rows, starts, counts, buckets = rows[order], starts[order], counts[order], bucket_of(mix(anchors[order]), n_texts)
-                if len(rows):
-                    lengths = counts + min_bytes - 1
-                    text = data[expand_ranges(bounds[rows] + starts, lengths)]
-                    packed = deal(buckets, n_texts, ids=ids[rows], starts=starts, counts=counts)
-                    ends = np.cumsum(lengths)[np.append(np.flatnonzero(np.diff(buckets)), len(buckets) - 1)]
-                    yield packed.append_column("text", pa.array([t.tobytes() for t in np.split(text, ends[:-1])], type=pa.binary()))
+                if not len(rows):
+                    continue
+                lengths = counts + min_bytes - 1
+                text = data[expand_ranges(bounds[rows] + starts, lengths)]
+                own, copy = split_copies(piece_hashes(text, lengths), ids[rows], starts)
+                if len(copy):
+                    known = ids[rows[copy]]
+                    known_in = n_texts + bucket_of(mix(known.astype(np.uint64)), n_buckets)
+                    packed = deal(known_in, n_texts + n_buckets, ids=known, starts=starts[copy], counts=counts[copy])
+                    yield packed.append_column("text", pa.array([b""] * len(packed), type=pa.binary()))
+                buckets = bucket_of(mix(anchors), n_texts)
+                own = own[np.argsort(buckets[own], kind="stable")]
+                rows, starts, counts, buckets = rows[own], starts[own], counts[own], buckets[own]
+                lengths = lengths[own]
+                text = data[expand_ranges(bounds[rows] + starts, lengths)]
+                packed = deal(buckets, n_texts, ids=ids[rows], starts=starts, counts=counts)
+                ends = np.cumsum(lengths)[np.append(np.flatnonzero(np.diff(buckets)), len(buckets) - 1)]
+                yield packed.append_column("text", pa.array([t.tobytes() for t in np.split(text, ends[:-1])], type=pa.binary()))
 
     def compare(table: pa.Table) -> pa.Table:
         ids, starts, counts = (unpack(table[c], np.int64) for c in ("ids", "starts", "counts"))
+        if table["bucket"][0].as_py() >= n_texts:  # known to be copies
+            return by_id(ids, starts, starts + counts + min_bytes - 1)
         text = unpack(table["text"], np.uint8)
         lengths = counts + min_bytes - 1
         at = np.cumsum(lengths) - lengths
-        # Pieces that are equal as a whole: all but the earliest repeat it throughout.
-        sums = np.zeros(len(text) + 1, dtype=np.uint64)
-        place = expand_ranges(np.zeros(len(at), dtype=np.int64), lengths).astype(np.uint64)
-        np.cumsum(mix(place << np.uint64(8) | text), out=sums[1:])
-        content = mix(sums[at + lengths] - sums[at] + lengths.astype(np.uint64))
-        order = np.lexsort((starts, ids, content))
-        copy = np.zeros(len(at), dtype=bool)
-        copy[order[1:]] = content[order[1:]] == content[order[:-1]]
-        own = np.flatnonzero(~copy)
+        hashes = np.concatenate([piece_hashes(text[at[a] : at[b - 1] + lengths[b - 1]], lengths[a:b]) for a, b in blocks(np.append(at, len(text)))])
+        own, copy = split_copies(hashes, ids, starts)
         text = text[expand_ranges(at[own], lengths[own])]
         at_own = np.cumsum(lengths[own]) - lengths[own]
         string = expand_ranges(at_own, counts[own])
@@ -194,6 +239,9 @@ def _repeated_ranges(candidates: DataFrame, n_buckets: int, min_bytes: int) -> D
         ids = np.concatenate([ids[copy], ids[piece[first]]])
         begin = np.concatenate([starts[copy], start[first]])
         end = np.concatenate([starts[copy] + counts[copy], start[last] + 1]) + min_bytes - 1
+        return by_id(ids, begin, end)
+
+    def by_id(ids: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Table:
         return pa.Table.from_batches([deal(bucket_of(mix(ids.astype(np.uint64)), n_buckets), n_buckets, ids=ids, begin=begin, end=end)])
 
     def by_document(table: pa.Table) -> pa.Table:

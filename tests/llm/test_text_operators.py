@@ -84,6 +84,16 @@ def test_repeats_match_brute_force(spark, min_bytes):
     assert {r.doc_id: bytes(r.repeats.kept) for r in got} == expected
 
 
+def test_common_passage_stays_in_the_first_document_and_its_repeated_row(spark):
+    passage = " ".join(f"made-up{k}" for k in range(30))
+    rows = [(1, f"first {passage}")] * 2 + [(k, f"own{k} {passage}") for k in range(2, 400)]
+    got = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    kept = sorted((r.doc_id, bytes(r.repeats.kept).decode()) for r in got)
+    assert kept[:2] == [(1, f"first {passage}")] * 2
+    assert [k for k, _ in kept[2:]] == list(range(2, 400))
+    assert all(text.startswith("own") and "made-up" not in text for _, text in kept[2:])
+
+
 def test_word_baseline_and_order_of_scores(spark):
     rows = made_up_documents(4)
     documents = spark.createDataFrame(rows, SCHEMA)

@@ -98,14 +98,16 @@ def prepare_facilities(facilities: DataFrame, communes: DataFrame,
 
 
 def enrich_facilities(cleaned: DataFrame, communes: DataFrame,
-                      departments: Sequence[str] | None = R.REGION_CODES) -> DataFrame:
-    """Municipality join and department filter of cleaned facility rows."""
+                      departments: Sequence[str] | None = R.REGION_CODES,
+                      extra: Sequence[str] = ()) -> DataFrame:
+    """Municipality join and department filter of cleaned facility rows;
+    ``extra`` columns are kept at the end."""
     curated = cleaned.join(prepare_communes(communes), "code_insee", "left")
     if departments is None:
         curated = curated.where(F.col("departement").isNotNull())
     else:
         curated = filter_region(curated, "departement", departments)
-    return curated.select(*[c for c in CURATED_FACILITY_COLUMNS if c in curated.columns])
+    return curated.select(*[c for c in CURATED_FACILITY_COLUMNS if c in curated.columns], *extra)
 
 
 def activity_key_rows(activities: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ import pytest
 
 import compare
 from conftest import data_dir
-from caremap.plans import audit, browse, curate, quality, statistics
-from caremap.plans import browse_sql, curated_sql, quality_sql, statistics_sql as S
+from caremap.plans import audit, browse, curate, planning, quality, statistics
+from caremap.plans import browse_sql, curated_sql, planning_sql, quality_sql, statistics_sql as S
 
 JOBS = {
     "prepare_communes": (curate.prepare_communes_job, curated_sql.PREPARE_COMMUNES_SQL),
@@ -61,6 +61,14 @@ JOBS = {
     "label_group_mapping": (audit.label_group_mapping_job, quality_sql.LABEL_GROUP_MAPPING_SQL),
     "classify_legacy": (audit.classify_legacy_job, quality_sql.CLASSIFY_LEGACY_SQL),
     "geocode_bounded": (audit.geocode_bounded_job, quality_sql.GEOCODE_BOUNDED_SQL),
+    "authorisation_renewals": (planning.authorisation_renewals_job,
+                               planning_sql.AUTHORISATION_RENEWALS_SQL),
+    "latest_facility_versions": (planning.latest_facility_versions_job,
+                                 planning_sql.LATEST_FACILITY_VERSIONS_SQL),
+    "department_group_capacity": (planning.department_group_capacity_job,
+                                  planning_sql.DEPARTMENT_GROUP_CAPACITY_SQL),
+    "facility_density_by_commune": (planning.facility_density_by_commune_job,
+                                    planning_sql.FACILITY_DENSITY_BY_COMMUNE_SQL),
 }
 
 ORDERED = {"list_departments": (curate.list_departments, curated_sql.LIST_DEPARTMENTS_SQL)}
@@ -69,7 +77,8 @@ ORDERED = {"list_departments": (curate.list_departments, curated_sql.LIST_DEPART
 # there. The larger folder runs the curation and the per-id aggregations.
 LARGER = ("prepare_facilities", "prepare_activities", "prepare_equipment",
           "facility_child_counts", "department_stats", "department_profile",
-          "facility_detail", "orphan_rows", "label_group_mapping")
+          "facility_detail", "orphan_rows", "label_group_mapping", "authorisation_renewals",
+          "latest_facility_versions", "department_group_capacity", "facility_density_by_commune")
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

@@ -213,6 +213,27 @@ class Curated:
     def facilities(self) -> DataFrame:
         return prepare_facilities(self.raw_facilities, self.raw_communes, self.departments)
 
+    @cached_property
+    def facility_places(self) -> DataFrame:
+        """nofinesset and departement of the region's facilities, repeated rows
+        included: enough for counting ids, and cheaper than curated rows."""
+        rows = self.raw_facilities.select(
+            pad_code("nofinesset", 9).alias("nofinesset"),
+            normalize_department("departement").alias("departement"))
+        if self.departments is None:
+            return rows.where(F.col("departement").isNotNull())
+        return filter_region(rows, "departement", self.departments)
+
+    @cached_property
+    def activity_ids(self) -> DataFrame:
+        """Distinct facility ids of care activities."""
+        return self.raw_activities.select(pad_code("nofinesset", 9).alias("nofinesset")).distinct()
+
+    @cached_property
+    def equipment_ids(self) -> DataFrame:
+        """Distinct facility ids of equipment lines."""
+        return self.raw_equipment.select(pad_code("nofinesset", 9).alias("nofinesset")).distinct()
+
     @cached_property
     def activities_clean(self) -> DataFrame:
         return clean_activities(self.raw_activities)
@@ -256,11 +277,6 @@ def prepare_equipment_job(spark: SparkSession, folder: str) -> DataFrame:
     return Curated.from_folder(spark, folder).equipment
 
 
-def department_population_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The region's department dimension."""
-    return Curated.from_folder(spark, folder).departments_dim
-
-
 def list_departments(spark: SparkSession, folder: str) -> DataFrame:
     """Department dimension ordered by code."""
     return Curated.from_folder(spark, folder).departments_dim.orderBy("code_dept")

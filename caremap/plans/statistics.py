@@ -334,35 +334,33 @@ def facilities_by_department(cur: Curated) -> DataFrame:
         .orderBy(F.desc("nb"), F.asc("departement")))
 
 
-def _ids_with_care(cur: Curated) -> DataFrame:
-    return cur.facilities.select("nofinesset").distinct().join(
-        cur.activities_clean.select("nofinesset").distinct(), "nofinesset")
-
-
 def facilities_with_care(cur: Curated) -> DataFrame:
     """Distinct facilities with at least one attached care activity."""
-    return _ids_with_care(cur).agg(F.count(_one()).alias("nb"))
+    ids = cur.facility_places.select("nofinesset").distinct().join(cur.activity_ids, "nofinesset")
+    return ids.agg(F.count(_one()).alias("nb"))
 
 
 def approx_facilities_with_care(cur: Curated, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of facilities with a care activity; repeated
-    rows add nothing to a sketch, so duplicates and hot ids cannot bias it."""
-    ids = cur.activities_clean.select("nofinesset").join(
-        cur.facilities.select("nofinesset"), "nofinesset", "left_semi")
+    rows add nothing to a sketch, so rows are not de-duplicated first."""
+    ids = cur.facility_places.join(cur.activity_ids, "nofinesset", "left_semi")
     return ids.agg(F.approx_count_distinct("nofinesset", rsd).cast("double").alias("nb"))
 
 
 def approx_department_reach(cur: Curated, rsd: float = 0.01) -> DataFrame:
     """Per department: exact facility rows and sketched counts of facilities
     with equipment or care activities."""
-    rows = facility_rows(cur, ("departement",))
-    return (rows.groupBy("departement").agg(
-        F.count(_one()).alias("nb_etablissements"),
-        F.approx_count_distinct(F.when(F.col("n_e") > 0, F.col("nofinesset")), rsd)
-        .cast("double").alias("nb_avec_equipements"),
-        F.approx_count_distinct(F.when(F.col("n_a") > 0, F.col("nofinesset")), rsd)
-        .cast("double").alias("nb_avec_soins"))
-        .orderBy(F.desc("nb_etablissements"), F.asc("departement")))
+    def reach(ids: DataFrame, name: str) -> DataFrame:
+        return cur.facility_places.join(ids, "nofinesset", "left_semi").groupBy("departement").agg(
+            F.approx_count_distinct("nofinesset", rsd).cast("double").alias(name))
+
+    rows = cur.facilities.groupBy("departement").agg(F.count(_one()).alias("nb_etablissements"))
+    names = ("nb_avec_equipements", "nb_avec_soins")
+    return (rows.join(reach(cur.equipment_ids, names[0]), "departement", "left")
+            .join(reach(cur.activity_ids, names[1]), "departement", "left")
+            .select("departement", "nb_etablissements",
+                    *[F.coalesce(n, F.lit(0.0)).alias(n) for n in names])
+            .orderBy(F.desc("nb_etablissements"), F.asc("departement")))
 
 
 def geolocation_pct(facilities: DataFrame) -> Column:

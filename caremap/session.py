@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -58,6 +59,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="caremap-checkpoint-"))
     return sc.getCheckpointDir()
 

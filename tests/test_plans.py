@@ -8,7 +8,7 @@ import pytest
 
 import compare
 from conftest import data_dir
-from caremap.plans import audit, browse, curate, planning, quality, statistics
+from caremap.plans import audit, browse, curate, planning, published, quality, refresh, statistics
 from caremap.plans import browse_sql, curated_sql, planning_sql, quality_sql, statistics_sql as S
 
 JOBS = {
@@ -16,7 +16,7 @@ JOBS = {
     "prepare_facilities": (curate.prepare_facilities_job, curated_sql.PREPARE_FACILITIES_SQL),
     "prepare_activities": (curate.prepare_activities_job, curated_sql.PREPARE_ACTIVITIES_SQL),
     "prepare_equipment": (curate.prepare_equipment_job, curated_sql.PREPARE_EQUIPMENT_SQL),
-    "department_population": (curate.department_population_job,
+    "department_population": (refresh.department_population_job,
                               curated_sql.DEPARTMENT_POPULATION_SQL),
     "prepare_facilities_national": (statistics.prepare_facilities_national,
                                     S.PREPARE_FACILITIES_NATIONAL_SQL),
@@ -103,12 +103,12 @@ def test_list_departments_in_order(spark, duck, folder):
 def test_approximate_counts_are_close(spark, duck, folder):
     got = statistics.approx_facilities_with_care_job(spark, data_dir(folder)).collect()[0][0]
     exact = duck(folder).execute(S.FACILITIES_WITH_CARE_SQL).fetchone()[0]
-    assert abs(got - exact) <= max(2, 0.05 * exact)
+    assert abs(got - exact) <= 0.05 * exact
     reach = {r["departement"]: r for r in
              statistics.approx_department_reach_job(spark, data_dir(folder)).collect()}
     exact_rows = duck(folder).execute(S.DEPARTMENT_STATS_SQL).fetchall()
     for row in exact_rows:
         r = reach[row[0]]
         assert r["nb_etablissements"] == row[2]
-        assert abs(r["nb_avec_equipements"] - row[3]) <= max(2, 0.05 * row[3])
-        assert abs(r["nb_avec_soins"] - row[4]) <= max(2, 0.05 * row[4])
+        assert abs(r["nb_avec_equipements"] - row[3]) <= 0.05 * row[3]
+        assert abs(r["nb_avec_soins"] - row[4]) <= 0.05 * row[4]

@@ -56,10 +56,8 @@ def test_writer_round_trip(spark):
     df = spark.createDataFrame(rows, "x string, y string, z string")
     csv_writer(df, ";").mode("overwrite").save(os.path.join(folder, "out"))
     back = csv_scan(spark, os.path.join(folder, "out"), ";", tokens=())
-    # Spark's reader gives null for an empty field and for a quoted empty
-    # value alike, so '' comes back as null; every other value is exact.
-    want = [tuple(None if v == "" else v for v in r) for r in rows]
-    assert sorted(repr(tuple(r)) for r in back.collect()) == sorted(map(repr, want))
+    # Every value comes back exactly; '' stays apart from null.
+    assert sorted(repr(tuple(r)) for r in back.collect()) == sorted(map(repr, rows))
 
 
 def test_manifest_md5_and_line_counts(spark):

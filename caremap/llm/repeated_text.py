@@ -175,7 +175,8 @@ def split_copies(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tup
     first = np.ones(len(order), dtype=bool)
     first[1:] = hashes[order[1:]] != hashes[order[:-1]]
     leader = order[first][np.cumsum(first) - 1]
-    return order[first], order[(ids[order] != ids[leader]) | (starts[order] != starts[leader])]
+    # In the order given, which later sorts by document and start profit from.
+    return np.sort(order[first]), order[(ids[order] != ids[leader]) | (starts[order] != starts[leader])]
 
 
 def _joined(starts: np.ndarray, ends: np.ndarray) -> list[dict[str, int]]:

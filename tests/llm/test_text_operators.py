@@ -117,6 +117,34 @@ def test_trie_predictions_sum_to_one():
         assert (10 ** trie.log10(keys)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_rare_contexts_count_in_every_order(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_NODES", 40)
+    rows = [(d, t) for d, t, *_ in made_up_documents(5, 60)] + [(900, "Ωμέγα 漢字かな"), (901, "μέγα 漢字 zq")]
+    framed = {d: b"\xfe" * 4 + (t or "").encode() + b"\xff" for d, t in rows}
+    followers = {}
+    for d, text in framed.items():
+        for at in range(4, len(text)) if d % 4 else ():
+            for order in range(5):
+                followers.setdefault(text[at - order : at], Counter())[text[at]] += 1
+
+    def log10(context, byte):
+        total, ruled_out = 0.0, set()
+        for start in range(5):
+            left = {b: n for b, n in followers.get(context[start:], {}).items() if b not in ruled_out}
+            if left:
+                total += math.log10(left.get(byte, len(left)) / (sum(left.values()) + len(left)))
+            if byte in left:
+                return total
+            ruled_out |= left.keys()
+        return total - math.log10(max(1, 256 - len(ruled_out)))
+
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.score) for r in language_model.score_documents(frame, F.col("doc_id") % 4 != 0).collect())
+    expected = sorted((d, sum(log10(framed[d][at - 4 : at], framed[d][at]) for at in range(4, len(framed[d])))) for d, _ in rows)
+    assert [d for d, _ in got] == [d for d, _ in expected]
+    assert [s for _, s in got] == pytest.approx([s for _, s in expected])
+
+
 def test_top_products_match_sorting(spark):
     rng = np.random.default_rng(7)
     vectors = [(int(i), [int(x) for x in rng.integers(-3, 4, 6)]) for i in range(300)] + [(900, None), (901, []), (902, [1, 2])]

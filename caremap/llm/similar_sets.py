@@ -10,6 +10,10 @@ The Jaccard distance, 1 - similarity, is a metric, which lets pivots stand for w
     nearest such pivots are its cell. By the triangle inequality a set similar to one in a pivot's
     cell lies within 2 r of the pivot, so only sets in that window that are not connected to the
     pivot yet are compared again.
+4.  A region of more than MAX_CELL shingles is dealt into cells of about that size, each solved like a
+    region. Some of its sets stand in every cell, so groups that fill many cells are linked through
+    them. Sets outside the region's largest component then visit the other cells where a set of
+    another component has one of their rarest shared shingles.
 
 Links are followed to components, which is what removing near copies needs. Pairs inside a cell are
 never listed.
@@ -32,6 +36,8 @@ from caremap.session import scratch_path
 SHINGLE_WORDS = 5
 #: Similarity in percent; the shares in step 2 follow from it.
 MIN_PERCENT = 75
+#: Shingles that one task compares, and sets of a larger region that stand in all of its cells.
+MAX_CELL, N_COMMON = 1 << 20, 32
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -136,8 +142,9 @@ def _postings(held: list[tuple[np.ndarray, int, int]], n_buckets: int) -> pa.Rec
         sizes=np.repeat(np.array([n for _, _, n in held], dtype=np.uint32), lengths))
 
 
-def _region_edges(shared: DataFrame, n_buckets: int) -> DataFrame:
-    """Edges (a, b) between classes with one of their rarest shared shingles in common."""
+def _rarest_shingles(shared: DataFrame, n_buckets: int) -> DataFrame:
+    """Packed by shingle: the rarest shared shingles of every class, stored."""
+    spark, schema = shared.sparkSession, "bucket int, keys binary, shingles binary"
 
     def rarest(table: pa.Table) -> pa.Table:
         keys, shingles = unpack(table["keys"], np.int64), unpack(table["shingles"], np.uint64)
@@ -152,6 +159,14 @@ def _region_edges(shared: DataFrame, n_buckets: int) -> DataFrame:
         return pa.Table.from_batches([deal(
             bucket_of(mix(shingles[kept]), n_buckets), n_buckets, keys=keys[kept], shingles=shingles[kept])])
 
+    path = scratch_path(spark, "rarest-shingles")
+    shared.groupBy("bucket").applyInArrow(rarest, schema).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _region_edges(rarest: DataFrame) -> DataFrame:
+    """Edges (a, b) between classes with one of their rarest shared shingles in common."""
+
     def meet(table: pa.Table) -> pa.Table:
         keys, shingles = unpack(table["keys"], np.int64), unpack(table["shingles"], np.uint64)
         order = np.lexsort((keys, shingles))
@@ -161,9 +176,7 @@ def _region_edges(shared: DataFrame, n_buckets: int) -> DataFrame:
         pairs = np.unique(np.stack([keys, leaders])[:, keys != leaders], axis=1)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
-    return (
-        shared.groupBy("bucket").applyInArrow(rarest, "bucket int, keys binary, shingles binary")
-        .groupBy("bucket").applyInArrow(meet, "a long, b long").distinct())
+    return rarest.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
 
 
 class Region:
@@ -215,21 +228,23 @@ class Region:
         return np.array([self.find(x) for x in range(len(self.sets))])
 
 
-def similar_documents(documents: DataFrame) -> DataFrame:
-    """Components of similar documents: doc_id, n_shingles, component_id.
+def deal_cells(chosen: DataFrame) -> DataFrame:
+    """The sets of regions with n_cells of their region, their own cell, and all cells they stand in."""
+    sizes = chosen.groupBy("component").agg(F.ceil(F.sum("n_shingles") / MAX_CELL).alias("n_cells"), F.count("*").alias("n_sets"))
+    common = (F.col("n_cells") > 1) & (F.pmod(F.xxhash64("set_key", F.lit(1)), "n_sets") < N_COMMON)
+    return (
+        chosen.join(sizes, "component").withColumn("cell", F.pmod(F.xxhash64("set_key"), "n_cells"))
+        .withColumn("cells", F.when(common, F.sequence(F.lit(0).cast("long"), F.col("n_cells") - 1)).otherwise(F.array("cell"))).drop("n_sets"))
 
-    component_id is the smallest doc_id that a document reaches over links, itself included. Null and
-    empty texts have no shingles and are linked with nothing. Rows with the same doc_id keep a row
-    each. Other columns are dropped.
+
+def _solve(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """Components within every cell, stored: set_key, root (a set_key), component_id (its document).
+
+    placed holds set_key, first, component, cell and part; a cell is what has the last three in common.
     """
-    spark = documents.sparkSession
-    n_buckets = bucket_count(spark)
-    classes = _classes(documents)
-    regions = connected_components(_region_edges(_shared_shingles(documents, n_buckets), n_buckets))
-    firsts = classes.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    chosen = firsts.join(regions, F.col("set_key") == F.col("node")).select("set_key", "first", "component")
+    spark, schema = texts.sparkSession, "set_key long, root long, component_id long"
 
-    def join_region(table: pa.Table) -> pa.Table:
+    def join_cell(table: pa.Table) -> pa.Table:
         # In order of document, so that the smallest index is the smallest document.
         table = table.sort_by("first")
         keys, firsts = table["set_key"].to_numpy(), table["first"].to_numpy()
@@ -237,15 +252,68 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         # A repeated doc_id can bring in a text of another class.
         own = [k for k, s in enumerate(sets) if len(s) and set_key(s) == keys[k]]
         roots = Region([sets[k] for k in own]).components() if own else np.zeros(0, dtype=np.int64)
-        return pa.table({"set_key": keys[own], "component_id": firsts[own][roots]})
+        return pa.table({"set_key": keys[own], "root": keys[own][roots], "component_id": firsts[own][roots]})
+
+    path = scratch_path(spark, "linked-sets")
+    (texts.join(placed, F.col("doc_id") == F.col("first")).select("component", "cell", "part", "set_key", "first", "text")
+     .groupBy("component", "cell", "part").applyInArrow(join_cell, schema).write.parquet(path))
+    return spark.read.schema(schema).parquet(path)
+
+
+def _visits(dealt: DataFrame, roots: DataFrame, rarest: DataFrame) -> DataFrame:
+    """Sets of large regions placed once more, so that all similar ones not yet linked meet."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_pydict({
+                    "set_key": np.frombuffer(row["keys"], dtype=np.int64), "shingle": np.frombuffer(row["shingles"], dtype=np.uint64).astype(np.int64)})
+
+    known = dealt.join(roots, F.col("set_key") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_key")).drop("node")
+    largest = known.groupBy("component", "root").agg(F.count("*").alias("n")).groupBy("component").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
+    held = rarest.mapInArrow(list_shingles, "set_key long, shingle long").join(known.join(largest, "component"), "set_key")
+    homes = held.groupBy("shingle", F.col("cell").alias("to")).agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    guests = (
+        held.where("root <> largest").join(homes, "shingle").where("to <> cell and (low <> root or high <> root)")
+        .select("component", F.col("to").alias("cell"), "set_key", "first", "n_shingles").distinct())
+    parts = guests.groupBy("component", "cell").agg(F.ceil(F.sum("n_shingles") / MAX_CELL).alias("n_parts"))
+    hosts = dealt.join(parts, ["component", "cell"]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1)))
+    guests = guests.join(parts, ["component", "cell"]).withColumn("part", F.pmod(F.xxhash64("set_key", F.lit(2)), "n_parts"))
+    columns = ["component", "cell", "part", "set_key", "first"]
+    return hosts.select(columns).union(guests.select(columns))
+
+
+def similar_documents(documents: DataFrame) -> DataFrame:
+    """Components of similar documents: doc_id, n_shingles, component_id.
+
+    component_id is the smallest doc_id that a document reaches over links, itself included. Null and
+    empty texts have no shingles and are linked with nothing. Rows with the same doc_id keep a row
+    each. Other columns are dropped.
+    """
+    spark = documents.sparkSession
+    n_buckets = bucket_count(spark)
+    classes = _classes(documents)
+    rarest = _rarest_shingles(_shared_shingles(documents, n_buckets), n_buckets)
+    regions = connected_components(_region_edges(rarest))
+    firsts = classes.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"))
+    path = scratch_path(spark, "cells")
+    deal_cells(firsts.join(regions, F.col("set_key") == F.col("node")).drop("node")).write.parquet(path)
+    dealt = spark.read.schema("component long, set_key long, first long, n_shingles long, n_cells long, cell long, cells array<long>").parquet(path)
 
     texts = documents.select("doc_id", "text")
-    joined = (
-        texts.join(chosen, F.col("doc_id") == F.col("first")).select("component", "set_key", "first", "text")
-        .groupBy("component").applyInArrow(join_region, "set_key long, component_id long")
-        .groupBy("set_key").agg(F.min("component_id").alias("component_id")))
+    linked = _solve(texts, dealt.withColumn("cell", F.explode("cells")).withColumn("part", F.lit(0)))
+    large = dealt.where("n_cells > 1")
+    if not large.isEmpty():
+        edges = linked.join(large.select("set_key"), "set_key").select(F.col("set_key").alias("a"), F.col("root").alias("b"))
+        roots = connected_components(edges).withColumnRenamed("component", "root")
+        visited = _solve(texts, _visits(large, roots, rarest)).select(F.col("set_key").alias("a"), F.col("root").alias("b"))
+        roots = connected_components(edges.union(visited)).withColumnRenamed("component", "root").join(
+            large.select("set_key", "first"), F.col("node") == F.col("set_key")).drop("node")
+        smallest = roots.groupBy("root").agg(F.min("first").alias("component_id"))
+        linked = linked.unionByName(roots.drop("first").join(smallest, "root"))
+    joined = linked.groupBy("set_key").agg(F.min("component_id").alias("component_id"))
     return (
-        classes.join(firsts, "set_key", "left").join(joined, "set_key", "left")
+        classes.join(firsts.drop("n_shingles"), "set_key", "left").join(joined, "set_key", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "first", "doc_id").alias("component_id")))
 
 

@@ -56,6 +56,32 @@ def test_similarity_join_matches_all_pairs(spark):
     assert got == {d: (len(s), smallest[d]) for d, s in sets.items()}
 
 
+def test_large_regions_are_solved_in_small_cells(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "MAX_CELL", 400)
+    monkeypatch.setattr(similar_sets, "N_COMMON", 2)
+    rng = random.Random(8)
+    # Invented texts: near copies of one text, and a chain where only neighbours are similar.
+    texts = [" ".join(f"w{k}" if k not in changed else f"x{rng.random()}" for k in range(60)) for changed in ({rng.randrange(60), rng.randrange(60)} for _ in range(60))]
+    texts += [" ".join(f"c{k}" for k in range(at, at + 44)) for at in range(0, 300, 5)]
+    words = [t.split() for t in texts]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in words]
+    labels = list(range(len(sets)))
+    near = [[j for j, b in enumerate(sets) if 100 * len(a & b) >= 75 * len(a | b)] for a in sets]
+    for _ in sets:
+        labels = [min(labels[j] for j in row) for row in near]
+    sizes = []
+    solve = similar_sets._solve
+
+    def watched(texts, placed):
+        sizes.extend(r["count"] for r in placed.groupBy("component", "cell", "part").count().collect())
+        return solve(texts, placed)
+
+    monkeypatch.setattr(similar_sets, "_solve", watched)
+    got = similar_sets.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [c for _, c in sorted((r.doc_id, r.component_id) for r in got)] == labels
+    assert max(sizes) < 45
+
+
 def test_regions_link_across_cells():
     rng = np.random.default_rng(3)
     sets = [np.unique(np.concatenate([np.arange(60), rng.integers(100, 130, 12)])).astype(np.uint64) for _ in range(50)]

@@ -15,7 +15,9 @@ fits no machine, so candidates meet in buckets first:
 
 Exact copies of whole documents are settled by a hash and take no part in this. A passage that very
 many documents share does not fill one bucket: what a block of text already shows to be repeated goes
-straight on, and only one copy for each block is sent to the bucket of its anchor.
+straight on, and only one copy for each block is sent. Where such a passage begins and ends, the text
+around it differs in every document. So strings of anchors that occur in COMMON_BLOCKS blocks or more
+are not sent as text to the anchor's bucket, but each as a hash to a bucket of its own.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ from caremap.session import scratch_path
 MIN_BYTES = 100
 #: Suffixes need more room than the other steps' numbers, so their buckets are smaller.
 TEXT_BUCKETS = 4
+#: Blocks of text from which on an anchor counts as common.
+COMMON_BLOCKS = 100
 _POSITION = np.uint64((1 << 21) - 1)
 
 
@@ -86,7 +90,11 @@ def anchor_names(anchors: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def _repeated_anchors(documents: DataFrame, n_buckets: int, min_bytes: int) -> DataFrame:
-    """text_key and packed anchors of a text that other texts, or itself once more, hold too."""
+    """text_key and packed anchors of a text that other texts, or itself once more, hold too; stored.
+
+    A row without text_key holds the anchors of COMMON_BLOCKS blocks or more.
+    """
+    common_blocks = COMMON_BLOCKS
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,21 +122,28 @@ def _repeated_anchors(documents: DataFrame, n_buckets: int, min_bytes: int) -> D
         again = np.zeros(len(anchors), dtype=bool)
         again[1:] = anchors[1:] == anchors[:-1]
         again[:-1] |= again[1:]
-        anchors = anchors[again].astype(np.uint64) | np.uint64(bucket) << np.uint64(32)
-        return pa.Table.from_batches([deal(bucket_of(mix(keys[again].astype(np.uint64)), n_buckets), n_buckets, anchors=anchors, keys=keys[again])])
+        anchors, keys = anchors[again].astype(np.uint64) | np.uint64(bucket) << np.uint64(32), keys[again]
+        distinct, n_blocks = np.unique(anchors, return_counts=True)
+        common = distinct[n_blocks >= common_blocks]
+        return pa.Table.from_batches([
+            deal(bucket_of(mix(keys.astype(np.uint64)), n_buckets), n_buckets, anchors=anchors, keys=keys),
+            deal(np.full(len(common), n_buckets), n_buckets + 1, anchors=common, keys=np.zeros(len(common), dtype=np.int64))])
 
     def by_text(table: pa.Table) -> pa.Table:
         anchors, keys = unpack(table["anchors"], np.uint64), unpack(table["keys"], np.int64)
+        if table["bucket"][0].as_py() == n_buckets:
+            return pa.table({"text_key": pa.nulls(1, pa.int64()), "anchors": [anchors.tobytes()]})
         order = np.lexsort((anchors, keys))
         anchors, keys = anchors[order], keys[order]
         distinct, firsts = np.unique(keys, return_index=True)
         return pa.table({"text_key": distinct, "anchors": pa.array([np.unique(a).tobytes() for a in np.split(anchors, firsts[1:])][: len(distinct)], type=pa.binary())})
 
-    schema = "bucket int, anchors binary, keys binary"
-    return (
-        documents.select("text", "text_key").mapInArrow(post, schema)
-        .groupBy("bucket").applyInArrow(share, schema)
-        .groupBy("bucket").applyInArrow(by_text, "text_key long, anchors binary"))
+    schema, stored = "bucket int, anchors binary, keys binary", "text_key long, anchors binary"
+    path = scratch_path(documents.sparkSession, "repeated-anchors")
+    (documents.select("text", "text_key").mapInArrow(post, schema)
+     .groupBy("bucket").applyInArrow(share, schema)
+     .groupBy("bucket").applyInArrow(by_text, stored).write.parquet(path))
+    return documents.sparkSession.read.schema(stored).parquet(path)
 
 
 def has_earlier_copy(text: np.ndarray, starts: np.ndarray, order_of: tuple[np.ndarray, ...], min_bytes: int) -> np.ndarray:
@@ -165,6 +180,18 @@ def piece_hashes(text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return mix(sums[ends] - sums[ends - lengths] + lengths.astype(np.uint64))
 
 
+def string_hashes(text: np.ndarray, lengths: np.ndarray, min_bytes: int) -> np.ndarray:
+    """A hash of every string of min_bytes bytes in pieces of the given lengths, one after the other."""
+    bounds, out = np.concatenate([[0], np.cumsum(lengths)]), []
+    for a, b in blocks(bounds):
+        part = text[bounds[a] : bounds[b]]
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(_CODES[part] * _UP[: len(part)], out=sums[1:])
+        starts = expand_ranges(bounds[a:b] - bounds[a], lengths[a:b] - min_bytes + 1)
+        out.append(mix((sums[starts + min_bytes] - sums[starts]) * _DOWN[starts]))
+    return np.concatenate(out)
+
+
 def split_copies(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the earliest of equal pieces, and of their later copies.
 
@@ -188,9 +215,36 @@ def _joined(starts: np.ndarray, ends: np.ndarray) -> list[dict[str, int]]:
     return [{"start": a, "end": b} for a, b in zip(starts[new].tolist(), reach[last].tolist())]
 
 
-def _repeated_ranges(candidates: DataFrame, n_buckets: int, min_bytes: int) -> DataFrame:
-    """doc_id and ranges of bytes with an earlier copy, from doc_id, text and repeated anchors."""
+def _repeated_ranges(candidates: DataFrame, common: np.ndarray, n_buckets: int, min_bytes: int) -> DataFrame:
+    """doc_id and ranges of bytes with an earlier copy, from doc_id, text and repeated anchors.
+
+    common holds the anchors whose strings are dealt one by one.
+    """
     n_texts = n_buckets * TEXT_BUCKETS
+    # After the buckets of texts come those of known copies, by document, and those of single strings.
+    n_known = n_texts + n_buckets
+    n_all = n_known + n_buckets
+    shared = candidates.sparkSession.sparkContext.broadcast(common)
+
+    def copies(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return without_text(n_texts + bucket_of(mix(ids.astype(np.uint64)), n_buckets), ids, starts, counts)
+
+    def without_text(buckets: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        packed = deal(buckets, n_all, ids=ids, starts=starts, counts=counts)
+        return packed.append_column("text", pa.array([b""] * len(packed), type=pa.binary()))
+
+    def single_strings(text: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The earliest of equal strings with their hashes as counts, and runs of its copies."""
+        hashes = string_hashes(text, counts + min_bytes - 1, min_bytes)
+        ids, starts = np.repeat(ids, counts), expand_ranges(starts, counts)
+        own, copy = split_copies(hashes, ids, starts)
+        if len(copy):
+            copy = copy[np.lexsort((starts[copy], ids[copy]))]
+            known, start = ids[copy], starts[copy]
+            first = np.flatnonzero(np.concatenate([[True], (known[1:] != known[:-1]) | (start[1:] > start[:-1] + 1)]))
+            last = np.append(first[1:], len(copy)) - 1
+            yield copies(known[first], start[first], start[last] - start[first] + 1)
+        yield without_text(n_known + bucket_of(mix(hashes[own]), n_buckets), ids[own], starts[own], hashes[own])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,10 +261,14 @@ def _repeated_ranges(candidates: DataFrame, n_buckets: int, min_bytes: int) -> D
                 text = data[expand_ranges(bounds[rows] + starts, lengths)]
                 own, copy = split_copies(piece_hashes(text, lengths), ids[rows], starts)
                 if len(copy):
-                    known = ids[rows[copy]]
-                    known_in = n_texts + bucket_of(mix(known.astype(np.uint64)), n_buckets)
-                    packed = deal(known_in, n_texts + n_buckets, ids=known, starts=starts[copy], counts=counts[copy])
-                    yield packed.append_column("text", pa.array([b""] * len(packed), type=pa.binary()))
+                    yield copies(ids[rows[copy]], starts[copy], counts[copy])
+                single = np.isin(name[kept][own], shared.value)
+                if single.any():
+                    one = own[single]
+                    yield from single_strings(data[expand_ranges(bounds[rows[one]] + starts[one], lengths[one])], ids[rows[one]], starts[one], counts[one])
+                    own = own[~single]
+                    if not len(own):
+                        continue
                 buckets = bucket_of(mix(anchors), n_texts)
                 own = own[np.argsort(buckets[own], kind="stable")]
                 rows, starts, counts, buckets = rows[own], starts[own], counts[own], buckets[own]
@@ -222,7 +280,11 @@ def _repeated_ranges(candidates: DataFrame, n_buckets: int, min_bytes: int) -> D
 
     def compare(table: pa.Table) -> pa.Table:
         ids, starts, counts = (unpack(table[c], np.int64) for c in ("ids", "starts", "counts"))
-        if table["bucket"][0].as_py() >= n_texts:  # known to be copies
+        bucket = table["bucket"][0].as_py()
+        if bucket >= n_known:
+            copy = split_copies(counts.view(np.uint64), ids, starts)[1]
+            return by_id(ids[copy], starts[copy], starts[copy] + min_bytes)
+        if bucket >= n_texts:  # known to be copies
             return by_id(ids, starts, starts + counts + min_bytes - 1)
         text = unpack(table["text"], np.uint8)
         lengths = counts + min_bytes - 1
@@ -312,10 +374,12 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     copies = keys.where(F.col("n_bytes") >= min_bytes).join(firsts, "text_key").where("doc_id <> first").select(
         "doc_id", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").cast("long").alias("end"))).alias("spans"))
 
-    chosen = _repeated_anchors(keyed, n_buckets, min_bytes).join(firsts, "text_key").select("first", "text_key", "anchors")
+    anchors = _repeated_anchors(keyed, n_buckets, min_bytes)
+    common = np.frombuffer(b"".join(r.anchors for r in anchors.where("text_key is null").collect()), dtype=np.uint64)
+    chosen = anchors.join(firsts, "text_key").select("first", "text_key", "anchors")
     candidates = keyed.alias("t").join(chosen.alias("c"), F.expr("t.doc_id = c.first and t.text_key = c.text_key")).select("doc_id", "text", "anchors")
     path = scratch_path(spark, "repeated-spans")
-    _repeated_ranges(candidates, n_buckets, min_bytes).unionByName(copies).write.parquet(path)
+    _repeated_ranges(candidates, common, n_buckets, min_bytes).unionByName(copies).write.parquet(path)
     spans = spark.read.schema(SPANS).parquet(path).groupBy("doc_id").agg(F.first("spans").alias("spans"))
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
     return (

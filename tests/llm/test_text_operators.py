@@ -93,8 +93,9 @@ def test_regions_link_across_cells():
     assert similar_sets.Region(sets).components().tolist() == labels
 
 
-@pytest.mark.parametrize("min_bytes", [7, 100])
-def test_repeats_match_brute_force(spark, min_bytes):
+@pytest.mark.parametrize("min_bytes, common_blocks", [(7, 100), (100, 100), (7, 2), (100, 2)])
+def test_repeats_match_brute_force(spark, monkeypatch, min_bytes, common_blocks):
+    monkeypatch.setattr(repeated_text, "COMMON_BLOCKS", common_blocks)
     rows = made_up_documents(2, 120)
     seen, expected = set(), {}
     for doc_id, text, *_ in rows:
@@ -120,6 +121,23 @@ def test_common_passage_stays_in_the_first_document_and_its_repeated_row(spark):
     assert all(text.startswith("own") and "made-up" not in text for _, text in kept[2:])
 
 
+def test_edges_of_a_common_passage_spread_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "COMMON_BLOCKS", 4)
+    passage = " ".join(f"made-up{k}" for k in range(30))
+    rows = [(k, f"{hashlib.sha256(b'%d' % k).hexdigest() * 2}{passage}{hashlib.md5(b'%d' % k).hexdigest() * 4}") for k in range(400)]
+    sent, pack = [], repeated_text._repeated_ranges
+
+    def watched(candidates, common, *sizes):
+        sent.append(len(common))
+        return pack(candidates, common, *sizes)
+
+    monkeypatch.setattr(repeated_text, "_repeated_ranges", watched)
+    got = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert sent[0] > 0
+    kept = {r.doc_id: bytes(r.repeats.kept).decode() for r in got}
+    assert kept[0] == rows[0][1] and all("made-up5" not in kept[k] for k in range(1, 400))
+
+
 def test_word_baseline_and_order_of_scores(spark):
     rows = made_up_documents(4)
     documents = spark.createDataFrame(rows, SCHEMA)

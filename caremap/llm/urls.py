@@ -3,7 +3,7 @@
 A rule names a host, with all its subdomains, and a path prefix; the longest rule that fits decides.
 URLs that fit a rule are labelled examples. Trees learn from a bounded sample of them how blocked
 URLs look, by length, depth, digits, entropy, parameters and how often URLs of the same host suffix
-are blocked, and decide where no rule fits.
+are blocked, counted over all examples, and decide where no rule fits.
 """
 
 from __future__ import annotations
@@ -56,27 +56,21 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def _suffixes(host: str) -> tuple[str, str]:
-    labels = host.rsplit(".", 2)
-    return labels[-1], ".".join(labels[-2:])
-
-
 def _entropy(text: str) -> float:
     counts = np.unique(np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8), return_counts=True)[1]
     share = counts / max(1, counts.sum())
     return float(-(share * np.log2(share)).sum())
 
 
-def lexical_features(urls: list[str | None], hosts: list[str], rates: dict[str, float]) -> np.ndarray:
-    """One row of numbers for each URL."""
+def lexical_features(urls: list[str | None], hosts: list[str], rates: list[tuple[float, float]]) -> np.ndarray:
+    """One row of numbers for each URL; rates are the block rates of its host's two suffixes."""
     out = np.empty((len(urls), 10))
-    for k, (url, host) in enumerate(zip(urls, hosts)):
+    for k, (url, host, (top, domain)) in enumerate(zip(urls, hosts, rates)):
         url = url or ""
         before, _, query = url.partition("?")
-        top, domain = _suffixes(host)
         out[k] = (
             len(url), len(host), host.count("."), before.count("/"), sum(map(str.isdigit, url)) / max(1, len(url)), _entropy(url),
-            query.count("&") + bool(query), url.count("-") + url.count("_"), rates.get(top, 0.5), rates.get(domain, 0.5))
+            query.count("&") + bool(query), url.count("-") + url.count("_"), top, domain)
     return out
 
 
@@ -86,15 +80,22 @@ def balance(blocked: np.ndarray) -> np.ndarray:
     return np.where(blocked == 1, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
 
 
-def suffix_rates(hosts: list[str], blocked: np.ndarray) -> dict[str, float]:
-    """Share of blocked URLs for every host suffix, balanced and drawn towards a half."""
-    sums: dict[str, list[float]] = {}
-    for host, y, w in zip(hosts, blocked, balance(blocked)):
-        for suffix in set(_suffixes(host)):
-            total = sums.setdefault(suffix, [SUFFIX_PRIOR / 2, SUFFIX_PRIOR])
-            total[0] += y * w
-            total[1] += w
-    return {s: a / n for s, (a, n) in sums.items()}
+def suffix_rates(labelled: DataFrame) -> DataFrame:
+    """suffix and rate: share of blocked URLs for every host suffix, balanced and drawn towards a half."""
+    suffix = F.explode(F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in (1, 2)])))
+    share = F.coalesce(F.lit(labelled.agg(F.avg("blocked")).first()[0]), F.lit(0.5))
+    blocked = F.sum("blocked") * 0.5 / F.greatest(share, F.lit(1e-9))
+    allowed = F.sum(1 - F.col("blocked")) * 0.5 / F.greatest(1 - share, F.lit(1e-9))
+    return labelled.select(suffix.alias("suffix"), "blocked").groupBy("suffix").agg(
+        ((SUFFIX_PRIOR / 2 + blocked) / (SUFFIX_PRIOR + blocked + allowed)).alias("rate"))
+
+
+def with_rates(urls: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rows with top_rate and domain_rate, a half for suffixes without examples."""
+    for n, name in ((1, "top_rate"), (2, "domain_rate")):
+        known = rates.select(F.col("suffix").alias("known_suffix"), F.col("rate").alias(name))
+        urls = urls.join(known, F.substring_index("host", ".", -n) == F.col("known_suffix"), "left").drop("known_suffix").fillna(0.5, [name])
+    return urls
 
 
 @dataclass(frozen=True)
@@ -152,21 +153,22 @@ def fit_trees(x: np.ndarray, y: np.ndarray) -> BoostedTrees:
     return BoostedTrees(features, thresholds, leaves)
 
 
-def fit_url_model(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Callable[[Column, Column], Column]:
-    """A function of columns url and host that gives the chance that a URL is blocked.
+def fit_url_model(labelled: DataFrame, rates: DataFrame, max_labelled: int = MAX_LABELLED) -> Callable[..., Column]:
+    """A function of columns url, host, top_rate and domain_rate that gives the chance that a URL is blocked.
 
-    labelled holds url, host and blocked (0 or 1). At most max_labelled rows, picked by a hash of the
-    URL, are used. Without rows every URL is allowed.
+    labelled holds url, host and blocked (0 or 1). The trees are fitted on at most max_labelled rows,
+    picked by a hash of the URL. Without rows every URL is allowed.
     """
-    rows = labelled.select("url", "host", "blocked").orderBy(F.xxhash64("url"), "url").limit(max_labelled).collect()
+    sample = labelled.select("url", "host", "blocked").orderBy(F.xxhash64("url"), "url").limit(max_labelled)
+    rows = sorted(with_rates(sample, rates).collect(), key=lambda r: (r.url, r.blocked))
     if not rows:
-        return lambda url, host: F.lit(0.0)
-    hosts, y = [r.host for r in rows], np.array([float(r.blocked) for r in rows])
-    rates = suffix_rates(hosts, y)
-    trees = fit_trees(lexical_features([r.url for r in rows], hosts, rates), y)
+        return lambda *columns: F.lit(0.0)
+    y = np.array([float(r.blocked) for r in rows])
+    trees = fit_trees(lexical_features([r.url for r in rows], [r.host for r in rows], [(r.top_rate, r.domain_rate) for r in rows]), y)
 
     @F.arrow_udf("double")
-    def chance(url: pa.Array, host: pa.Array) -> pa.Array:
+    def chance(url: pa.Array, host: pa.Array, top_rate: pa.Array, domain_rate: pa.Array) -> pa.Array:
+        rates = list(zip(top_rate.to_pylist(), domain_rate.to_pylist()))
         return pa.array(trees.probability(lexical_features(url.to_pylist(), host.to_pylist(), rates)))
 
     return chance
@@ -180,11 +182,13 @@ def filter_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     parts = pages.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    chance = fit_url_model(parts.where("match is not null").withColumn("blocked", (F.col("match.verdict") == "block").cast("int")))
+    labelled = parts.where("match is not null").withColumn("blocked", (F.col("match.verdict") == "block").cast("int"))
+    rates = suffix_rates(labelled)
+    chance = fit_url_model(labelled, rates)
     ruled = parts.where("match is not null").select("page_id", "host", "path", F.col("match.name").alias("rule"), F.col("match.verdict").alias("verdict"))
-    judged = parts.where("match is null").select(
+    judged = with_rates(parts.where("match is null"), rates).select(
         "page_id", "host", "path", F.lit(None).cast("string").alias("rule"),
-        F.when(chance(F.col("url"), F.col("host")) >= 0.5, "block").otherwise("allow").alias("verdict"))
+        F.when(chance(*map(F.col, ("url", "host", "top_rate", "domain_rate"))) >= 0.5, "block").otherwise("allow").alias("verdict"))
     return ruled.unionByName(judged)
 
 

@@ -276,6 +276,17 @@ def test_longest_rule_wins_and_trees_learn(spark):
     assert ((trees.probability(x[1500:]) >= 0.5) == y[1500:]).mean() > 0.93
 
 
+def test_block_rates_count_all_labelled_urls(spark):
+    rows = [(f"http://h.site{k % 50}.org/{k}", f"h.site{k % 50}.org", int(k % 50 < 25)) for k in range(2000)]
+    labelled = spark.createDataFrame(rows, "url string, host string, blocked int")
+    rates = urls.suffix_rates(labelled)
+    got = {r.suffix: r.rate for r in rates.collect()}
+    assert got == pytest.approx({"org": 0.5} | {f"site{k}.org": (50 if k < 25 else 10) / 60 for k in range(50)})
+    chance = urls.fit_url_model(labelled, rates, max_labelled=200)
+    judged = urls.with_rates(labelled, rates).select("blocked", chance(*map(F.col, ("url", "host", "top_rate", "domain_rate"))).alias("p")).collect()
+    assert all((r.p >= 0.5) == r.blocked for r in judged)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert similar_sets.similar_documents(none).count() == 0

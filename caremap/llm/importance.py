@@ -26,41 +26,19 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from caremap.llm.arrow_text import run_sums, utf8
 from caremap.llm.packed import bucket_count
+from caremap.llm.word_numbers import WordNumbers, xxhash64
 from caremap.session import scratch_path
 
 N_BUCKETS, MAX_RUN, MIN_WORDS, SHARE_PERCENT, SEED = 10_000, 3, 20, 5, 42
 
-#: Words interned at a time, words remembered between batches, and bytes split at a time.
-BLOCK_WORDS, MEMO_WORDS, BLOCK_BYTES = 1 << 17, 200_000, 1 << 20
+#: Words interned at a time, and words remembered between batches.
+BLOCK_WORDS, MEMO_WORDS = 1 << 17, 200_000
 
 #: A-Z become a-z; all ASCII characters but letters and digits separate words.
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
-class WordIds(dict):
-    """Numbers of words in order of appearance, with each word's bytes."""
-
-    def __init__(self):
-        super().__init__()
-        self.words: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.words)
-        self.words.append(word)
-        return number
-
-    def read(self, text: bytes) -> np.ndarray:
-        """Numbers of the text's words, split a bounded number of bytes at a time."""
-        text, parts, start = text.translate(_WORD_BYTES), [], 0
-        while start < len(text):
-            stop = text.find(b" ", start + BLOCK_BYTES)
-            words = text[start : stop if stop >= 0 else len(text)].split()
-            parts.append(np.fromiter(map(self.__getitem__, words), dtype=np.int32, count=len(words)))
-            start = stop if stop >= 0 else len(text)
-        return np.concatenate([np.zeros(0, dtype=np.int32), *parts])
-
-
 def _shift_tables(n_bytes: int) -> np.ndarray:
     """For 0, 1, ... appended bytes, what each of the four bytes of a CRC-32 adds to the new one."""
     step = np.arange(256, dtype=np.uint32)
@@ -97,18 +75,6 @@ class Checksums:
         return out
 
 
-def xxhash64(values: np.ndarray) -> np.ndarray:
-    """The xxhash64 of every 8-byte value."""
-    p1, p2, p3, p4, p5 = (np.uint64(p) for p in (
-        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
-    turn = lambda x, n: x << np.uint64(n) | x >> np.uint64(64 - n)
-    h = turn(values * p2, 31) * p1 ^ np.uint64(int(p5) + 8)
-    h = turn(h, 27) * p1 + p4
-    h = (h ^ h >> np.uint64(33)) * p2
-    h = (h ^ h >> np.uint64(29)) * p3
-    return h ^ h >> np.uint64(32)
-
-
 def intern(features: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give equal features one slot each: the occurrence that holds each slot, or -1, and every one's slot.
 
@@ -128,7 +94,7 @@ def intern(features: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return holders, slots
 
 
-def feature_slots(memo: WordIds, words: np.ndarray, bounds: np.ndarray, n_buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
+def feature_slots(memo: WordNumbers, words: np.ndarray, bounds: np.ndarray, n_buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Features of a batch, a block of words and one length of runs at a time.
 
     words holds the numbers of all rows' words and bounds where each row starts and the last ends.
@@ -155,7 +121,7 @@ def feature_slots(memo: WordIds, words: np.ndarray, bounds: np.ndarray, n_bucket
             yield starts, slots, crcs % n_buckets, np.bincount(slots, minlength=len(crcs))
 
 
-def _read_batch(memo: WordIds, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _read_batch(memo: WordNumbers, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, rows = utf8(texts)
     found = [memo.read(data[a:b].tobytes()) for a, b in zip(rows, rows[1:])]
     return np.concatenate([np.zeros(0, dtype=np.int32), *found]), np.cumsum([0, *map(len, found)])
@@ -165,9 +131,9 @@ def count_buckets(texts: DataFrame, n_buckets: int = N_BUCKETS) -> np.ndarray:
     """How many features of all texts (column text) each bucket holds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, total = WordIds(), np.zeros(n_buckets, dtype=np.int64)
+        memo, total = WordNumbers(_WORD_BYTES), np.zeros(n_buckets, dtype=np.int64)
         for batch in batches:
-            memo = memo if len(memo) < MEMO_WORDS else WordIds()
+            memo = memo if len(memo) < MEMO_WORDS else WordNumbers(_WORD_BYTES)
             for _, _, buckets, counts in feature_slots(memo, *_read_batch(memo, batch["text"]), n_buckets):
                 total += np.bincount(buckets, weights=counts, minlength=n_buckets).astype(np.int64)
         filled = np.flatnonzero(total)
@@ -190,9 +156,9 @@ def weigh_documents(documents: DataFrame, gains: np.ndarray) -> DataFrame:
     """Every document's doc_id, n_words, n_features and weight, the sum of its features' gains."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordIds()
+        memo = WordNumbers(_WORD_BYTES)
         for batch in batches:
-            memo = memo if len(memo) < MEMO_WORDS else WordIds()
+            memo = memo if len(memo) < MEMO_WORDS else WordNumbers(_WORD_BYTES)
             words, bounds = _read_batch(memo, batch["text"])
             gained = np.zeros(len(words), dtype=np.int64)
             for starts, slots, buckets, _ in feature_slots(memo, words, bounds, len(gains)):

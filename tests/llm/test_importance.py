@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import xxhash
 
-from caremap.llm import importance
+from caremap.llm import importance, word_numbers
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id long, text string, weight string, rank int"
@@ -35,7 +35,7 @@ def made_up_texts(seed: int, n: int) -> list[str | None]:
 
 def test_resampling_matches_a_plain_loop(spark, monkeypatch):
     monkeypatch.setattr(importance, "BLOCK_WORDS", 700)
-    monkeypatch.setattr(importance, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(word_numbers, "BLOCK_BYTES", 50)
     texts, target = made_up_texts(1, 300), made_up_texts(2, 20)
     bucket = lambda f: zlib.crc32(f.encode()) % 10_000
     s, t = (Counter(bucket(f) for text in rows for f in features(text)) for rows in (texts, target))
@@ -63,7 +63,7 @@ def test_features_with_one_key_stay_apart():
 
 def test_keys_are_xxhash64():
     values = np.array([0, 1, 2**63 + 12345], dtype=np.uint64)
-    assert importance.xxhash64(values).tolist() == [xxhash.xxh64_intdigest(v.tobytes()) for v in values]
+    assert word_numbers.xxhash64(values).tolist() == [xxhash.xxh64_intdigest(v.tobytes()) for v in values]
 
 
 def test_repeated_rows_take_a_rank_each_and_empty_tables_give_none(spark):

@@ -241,9 +241,10 @@ def mine_phrases(documents: DataFrame, min_count: int = MIN_COUNT, top: int = TO
         "lang", F.concat_ws(" ", "start", "end").alias("phrase"), F.col("n").alias("a"), "cut.l", "cut.r", "cut.score")
 
     totals = counted.groupBy("lang").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("long")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
     best = two.unionByName(three).withColumn("rank", rank).where(F.col("rank") <= top)
-    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.join(totals, "lang").select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def mine_corpus(spark: SparkSession, folder: str) -> DataFrame:

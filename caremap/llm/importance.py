@@ -179,6 +179,10 @@ def rank_highest(rows: DataFrame, share_percent: int) -> DataFrame:
     ranges, stored, and numbered inside each range, so no task sees them all.
     """
     spark, order = rows.sparkSession, [F.desc("eligible"), F.desc("score"), F.asc("doc_id")]
+    # Ranges are found by reading the rows once more, so what they cost is paid before.
+    path = scratch_path(spark, "scores")
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
     path = scratch_path(spark, "score-ranges")
     rows.repartitionByRange(bucket_count(spark), *order).withColumn("part", F.spark_partition_id()).write.parquet(path)
     stored = spark.read.schema(StructType([*rows.schema, StructField("part", IntegerType())])).parquet(path)

@@ -21,6 +21,7 @@ The vocabulary is a file of ranks: one token in base64 and its rank per line.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -29,7 +30,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from caremap.llm.arrow_text import expand_ranges
 from caremap.llm.packed import bucket_count
@@ -181,19 +181,20 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, data binary")
 
 
-@F.arrow_udf(BinaryType())
-def packed_ids(ids: pa.Array) -> pa.Array:
-    """The ids of every row as little-endian unsigned 32-bit integers."""
-    return pa.array([row.values.to_numpy().astype("<u4").tobytes() if row.is_valid else b"" for row in ids], pa.binary())
+def encoding_digests(documents: DataFrame, ranks: str) -> DataFrame:
+    """Per document the number of tokens and SHA-256 digests: of the ids as little-endian unsigned
+    32-bit integers, and of the bytes they decode to."""
 
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(ranks)
+        for batch in batches:
+            lists = [row.values.to_numpy() for row in batch["ids"]]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "n_tokens": pa.array(map(len, lists), pa.int64()),
+                "ids_sha256": [hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest() for ids in lists],
+                "decoded_sha256": [hashlib.sha256(vocabulary.decode(ids)).hexdigest() for ids in lists]})
 
-def encoding_digests(documents: DataFrame, ranks: str) -> DataFrame:
-    """Per document the number of tokens and digests of the packed ids and of the bytes they decode to."""
-    return decode_documents(encode_documents(documents, ranks), ranks).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2("data", 256).alias("decoded_sha256"))
+    return encode_documents(documents, ranks).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:

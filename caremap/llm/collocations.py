@@ -33,11 +33,10 @@ MIN_COUNT, TOP_PHRASES = 10, 2_000
 #: A phrase is dropped if a longer one accounts for this share of its occurrences.
 COVERED_PERCENT = 50
 
-#: Symbols ranked, bits of the table of frequent symbols, rows and columns of a tile, and neighbours
-#: counted at a time.
-N_RANKED, N_BITS, TILE, BLOCK_PAIRS = 1 << 18, 1 << 26, 1 << 10, 1 << 21
-#: Words that a worker remembers between batches.
-MEMO_WORDS = 400_000
+#: Symbols ranked, bits of the table of frequent symbols, and rows and columns of a tile.
+N_RANKED, N_BITS, TILE = 1 << 18, 1 << 26, 1 << 10
+#: Neighbours counted at a time, words looked up at a time, and words that a worker remembers.
+BLOCK_PAIRS, BLOCK_WORDS, MEMO_WORDS = 1 << 21, 1 << 18, 200_000
 #: Spark's seed for xxhash64.
 _SEED = 42
 
@@ -167,6 +166,17 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
+def pair_symbols(keys: np.ndarray, usable: np.ndarray, pairs: Symbols) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word but the last the pair it begins: key, rank, and whether it may be frequent."""
+    first = np.flatnonzero(usable[:-1] & usable[1:])
+    found = xxhash64(keys[first + 1], xxhash64(keys[first], _SEED))
+    frequent = pairs.may_be_frequent(found)
+    first, found = first[frequent], found[frequent]
+    symbols, ranks, held = np.zeros(len(keys) - 1, dtype=np.uint64), np.full(len(keys) - 1, -1), np.zeros(len(keys) - 1, dtype=bool)
+    symbols[first], ranks[first], held[first] = found, pairs.ranks(found), True
+    return symbols, ranks, held
+
+
 def count_neighbours(documents: DataFrame, words: Symbols, pairs: Symbols | None = None) -> DataFrame:
     """Occurrences of neighbouring words, or of overlapping pairs if those are given: left, right, n.
 
@@ -178,21 +188,16 @@ def count_neighbours(documents: DataFrame, words: Symbols, pairs: Symbols | None
         for batch in batches:
             for lang, memo, numbers in reader.read(batch):
                 keys = word_keys(lang, memo.words)
-                usable = words.may_be_frequent(keys)
+                usable, ranks = words.may_be_frequent(keys), words.ranks(keys)
                 usable[memo[BREAK]] = False
-                if pairs is None:
-                    yield from counter.add(keys[numbers], words.ranks(keys)[numbers], usable[numbers])
-                    continue
-                usable, keys = usable[numbers], keys[numbers]
-                first = np.flatnonzero(usable[:-1] & usable[1:])
-                found = xxhash64(keys[first + 1], xxhash64(keys[first], _SEED))
-                frequent = pairs.may_be_frequent(found)
-                first, found = first[frequent], found[frequent]
-                symbol, rank = np.zeros(len(keys), dtype=np.uint64), np.full(len(keys), -1)
-                symbol[first], rank[first] = found, pairs.ranks(found)
-                usable[:] = False
-                usable[first] = True
-                yield from counter.add(symbol, rank, usable)
+                # Blocks overlap by the words that a phrase has beyond its first.
+                for at in range(0, len(numbers), BLOCK_WORDS):
+                    if pairs is None:
+                        block = numbers[at : at + BLOCK_WORDS + 1]
+                        yield from counter.add(keys[block], ranks[block], usable[block])
+                    else:
+                        block = numbers[at : at + BLOCK_WORDS + 2]
+                        yield from counter.add(*pair_symbols(keys[block], usable[block], pairs))
         yield counter.flush()
 
     return documents.mapInArrow(count, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))

@@ -111,3 +111,22 @@ def lambert93_to_wgs84_bounded(x: Column, y: Column, digits: int = 6,
     lon, lat = lambert93_to_wgs84(x, y)
     ok = within_bounds(lon, lat, lat_range, lon_range)
     return F.when(ok, F.round(lon, digits)), F.when(ok, F.round(lat, digits))
+
+
+#: Mean radius of the Earth.
+EARTH_RADIUS_KM = 6371.0088
+
+
+def great_circle_km(lon_1: Column, lat_1: Column, lon_2: Column, lat_2: Column) -> Column:
+    """Distance between two points in degrees along the surface of a sphere."""
+    a, b = F.radians(lat_1), F.radians(lat_2)
+    h = (F.pow(F.sin((b - a) / 2), F.lit(2))
+         + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(lon_2 - lon_1) / 2), F.lit(2)))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+
+
+def sphere_position(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
+    """Place of a point in degrees as kilometres from the centre of the sphere."""
+    a, b = F.radians(lat), F.radians(lon)
+    return (EARTH_RADIUS_KM * F.cos(a) * F.cos(b), EARTH_RADIUS_KM * F.cos(a) * F.sin(b),
+            EARTH_RADIUS_KM * F.sin(a))

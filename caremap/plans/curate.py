@@ -29,7 +29,7 @@ from caremap.functions.codes import (commune_number, municipality_code,
                                      parse_decimal, trim_ascii,
                                      truncated_number)
 from caremap.functions.geo import lambert93_to_wgs84
-from caremap.operators.relational import (filter_region, require_columns,
+from caremap.operators.relational import (filter_region, padded_ids, require_columns,
                                           select_present)
 from caremap.sources import registry
 
@@ -205,6 +205,23 @@ class Curated:
                    registry.read_communes(spark, folder),
                    departments)
 
+    def for_ids(self, ids: DataFrame) -> "Curated":
+        """The tables of the requested facility ids only (padded to 9; repeated
+        ids count once; unknown ids give nothing).
+
+        Curation is row by row apart from de-duplications whose rows include
+        the id, so restricting the raw rows by padded id first gives the same
+        rows as restricting the curated tables, without de-duplicating whole
+        tables. Adaptive execution broadcasts the id list if it measures few bytes.
+        """
+        wanted = padded_ids(ids).withColumnRenamed("nofinesset", "_id")
+
+        def keep(raw: DataFrame) -> DataFrame:
+            return raw.join(wanted, pad_code(raw["nofinesset"], 9) == wanted["_id"], "left_semi")
+
+        return Curated(keep(self.raw_facilities), keep(self.raw_activities),
+                       keep(self.raw_equipment), self.raw_communes, self.departments)
+
     @cached_property
     def communes(self) -> DataFrame:
         return prepare_communes(self.raw_communes)

@@ -50,20 +50,27 @@ def authorisation_renewals(cur: Curated, as_of: datetime.date = DEFAULT_AS_OF,
         (F.col("date_fin") < F.lit(as_of)).alias("expired"))
 
 
-def latest_facility_versions(facilities: DataFrame, communes: DataFrame) -> DataFrame:
-    """One curated row per facility id: the version with the latest update date.
+def latest_version_rows(facilities: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The raw row of every facility id's latest version, with the id padded.
 
     Versions without a readable date are older than any other; ties go to the
-    version whose raw columns sort first, nulls first. The version is chosen
-    before the region filter, so a facility that moved away is absent.
+    version whose raw columns sort first, nulls first.
     """
     columns = R.FACILITY_COLUMNS[1:]
-    updated = iso_date(F.col("datemaj"))
     # A minimum over a struct is combined map-side, unlike a window over the id.
-    age = F.coalesce(-F.unix_date(updated), F.lit(2**31 - 1))
+    age = F.coalesce(-F.unix_date(iso_date(F.col("datemaj"))), F.lit(2**31 - 1))
     latest = facilities.groupBy(pad_code("nofinesset", 9).alias("nofinesset")).agg(
-        F.min(F.struct(age.alias("age"), *columns, updated.alias("datemaj"))).alias("v"))
-    rows = latest.select("nofinesset", *[f"v.{c}" for c in columns], "v.datemaj")
+        F.min(F.struct(age.alias("age"), *columns, "datemaj", *extra)).alias("v"))
+    return latest.select("nofinesset", *[f"v.{c}" for c in (*columns, "datemaj", *extra)])
+
+
+def latest_facility_versions(facilities: DataFrame, communes: DataFrame) -> DataFrame:
+    """One curated row per facility id: the version with the latest update date.
+
+    The version is chosen before the region filter, so a facility that moved
+    away is absent.
+    """
+    rows = latest_version_rows(facilities).withColumn("datemaj", iso_date(F.col("datemaj")))
     return enrich_facilities(normalise_facility_rows(rows), communes, extra=("datemaj",))
 
 

@@ -46,6 +46,20 @@ def list_files(spark: SparkSession, folder: str) -> list[FileInfo]:
     return sorted(out, key=lambda f: f.name)
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the folders directly in ``folder``; an absent one holds none."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it exists or does not, whatever the store."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()

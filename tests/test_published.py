@@ -8,6 +8,7 @@ import compare
 from conftest import data_dir
 from caremap.plans import browse, planning, statistics
 from caremap.plans.curate import Curated
+from caremap.plans import published as published_tables
 from caremap.plans.published import STATISTICS, PublishedTables, published_statistics
 from caremap.plans.refresh import publish_departments, publish_tables
 from caremap.session import scratch_path
@@ -31,6 +32,36 @@ def test_same_rows_from_published_and_raw_tables(both, job):
     assert compare.spark_rows(job(published)) == compare.spark_rows(job(raw))
 
 
+@pytest.mark.parametrize("named", [1_000, 3])
+@pytest.mark.parametrize("lookup", [
+    browse.lookup_facility, browse.lookup_equipment_by_facility,
+    browse.lookup_activities_by_facility, browse.facility_detail_lookup])
+def test_lookups_by_id_give_the_rows_of_the_raw_tables(spark, monkeypatch, both, lookup, named):
+    monkeypatch.setattr(published_tables, "MAX_NAMED_IDS", named)
+    raw, published, _ = both
+    some = [r.nofinesset for r in raw.facilities.select("nofinesset").orderBy("nofinesset").limit(40).collect()]
+    ids = spark.createDataFrame([(i,) for i in [*some, some[0], some[1].lstrip("0"), "317000019", "000000000", None]], "nofinesset string")
+    got = compare.spark_rows(lookup(published, ids))
+    assert got == compare.spark_rows(lookup(raw, ids)) and got
+    assert lookup(published, ids.where("nofinesset = '000000000'")).count() == 0
+
+
+def test_lookup_names_its_ids_to_the_reader(spark, both):
+    one = spark.createDataFrame([("317000019",)], "nofinesset string")
+    plan = browse.lookup_equipment_by_facility(both[1], one)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(nofinesset,317000019)" in plan and "Join" not in plan
+
+
+def test_profiles_carry_the_number_of_rows_of_each_lookup(spark, both):
+    raw, published, _ = both
+    ids = raw.facilities.select("nofinesset").distinct()
+    got = published_tables.published_lookups(published, ids).collect()
+    for name, rows in (("nb_etablissements", raw.facilities), ("nb_equipements", raw.equipment), ("nb_activites", raw.activities)):
+        counts = {r.nofinesset: r["count"] for r in rows.groupBy("nofinesset").count().collect()}
+        assert all(r[name] == counts.get(r.nofinesset, 0) for r in got)
+    assert {r.nofinesset for r in got} == {r.nofinesset for r in ids.collect()}
+
+
 def test_department_listing_reads_one_partition(both):
     plan = browse.list_equipment(both[1], departement="31")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(departement" in plan and "HashAggregate" not in plan

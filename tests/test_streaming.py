@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 import compare
 from conftest import data_dir
-from caremap.plans.curate import prepare_activities, prepare_facilities
+from caremap.plans.curate import prepare_activities, prepare_equipment, prepare_facilities
+from caremap.plans.planning import latest_facility_versions
 from caremap.sources import registry
 from caremap.sources.delimited import csv_scan, csv_writer
-from caremap.streaming.ingest import (incremental_activity_ingest,
+from caremap.streaming import versions
+from caremap.streaming.ingest import (incremental_activity_ingest, incremental_equipment_ingest,
                                       incremental_facility_ingest,
                                       streaming_department_counts)
 
@@ -74,11 +76,60 @@ def test_department_counts_stream(spark):
     assert same_rows(got, want)
 
 
-def test_layout_change_fails_the_stream(spark):
-    landing, _ = land(spark, registry.ACTIVITIES, 2)
-    with open(os.path.join(landing, "77-other.csv"), "w") as fh:
+def test_equipment_stream_equals_batch_across_batches(spark):
+    facilities = prepare_facilities(registry.read_facilities(spark, data_dir("odd")),
+                                    registry.read_communes(spark, data_dir("odd")))
+    landing, parts = land(spark, registry.EQUIPMENT, 2)
+    got = incremental_equipment_ingest(spark, landing, facilities, tempfile.mkdtemp(), max_files_per_trigger=1)
+    assert same_rows(got, prepare_equipment(csv_scan(spark, parts, ";", tokens=()), facilities))
+
+
+def test_a_file_without_a_required_column_fails_until_it_is_mended(spark):
+    facilities = prepare_facilities(registry.read_facilities(spark, data_dir("odd")),
+                                    registry.read_communes(spark, data_dir("odd")))
+    landing, parts = land(spark, registry.ACTIVITIES, 2)
+    other, state = os.path.join(landing, "77-other.csv"), tempfile.mkdtemp()
+    with open(other, "w") as fh:
         fh.write("other;columns\n1;2\n")
-    with pytest.raises(Exception):
-        facilities = prepare_facilities(registry.read_facilities(spark, data_dir("odd")),
-                                        registry.read_communes(spark, data_dir("odd")))
-        incremental_activity_ingest(spark, landing, facilities, tempfile.mkdtemp()).count()
+    with pytest.raises(Exception, match="77-other.csv lacks column"):
+        incremental_activity_ingest(spark, landing, facilities, state)
+    # Columns in another order, one added, and those that are not required left out.
+    with open(other, "w") as fh:
+        fh.write("added;libactivite;nofinesset\nx;SCANNER;317000019\n")
+    got = incremental_activity_ingest(spark, landing, facilities, state)
+    rows = csv_scan(spark, parts, ";", tokens=())
+    late = spark.createDataFrame([("SCANNER", "317000019")], "libactivite string, nofinesset string")
+    assert same_rows(got, prepare_activities(rows.unionByName(late, allowMissingColumns=True), facilities))
+
+
+def facility_file(folder: str, name: str, rows: list[dict], columns: list[str]) -> None:
+    with open(os.path.join(folder, name), "w") as fh:
+        fh.write("\n".join([";".join(columns)] + [";".join(r.get(c, "") for c in columns) for r in rows]) + "\n")
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_latest_facilities_stay_current_in_any_order(spark, monkeypatch, backwards):
+    """Facilities made up for the test: one moves away, one gets an older version late, one repeats."""
+    monkeypatch.setattr(versions, "MERGE_EVERY", 2)
+    columns = ["nofinesset", "nofinessej", "rs", "departement", "commune", "coordxet", "coordyet", "datemaj"]
+    row = lambda i, rs, dep, date: {"nofinesset": i, "rs": rs, "departement": dep, "commune": "1", "datemaj": date}
+    files = [
+        [row("310000001", "stays", "31", "2020-01-01"), row("310000002", "moves", "31", "2020-01-01")],
+        [row("310000002", "moved", "75", "2022-01-01"), row("90000003", "new", "9", "2021-01-01")],
+        [row("310000002", "late", "31", "2021-01-01"), row("310000001", "old", "31", "not a date")],
+        [row("090000003", "newer", "09", "2023-01-01"), row("310000001", "stays", "31", "2020-01-01")],
+        [row("310000001", "a tie", "31", "2020-01-01")]]
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+    communes = registry.read_communes(spark, data_dir("odd"))
+    for k, rows in enumerate(reversed(files) if backwards else files):
+        # From the third file on, columns come in another order with one more.
+        facility_file(landing, f"{k}.csv", rows, columns if k < 2 else ["added", *reversed(columns)])
+        got = {r.nofinesset: r.rs for r in versions.streaming_latest_facilities(spark, landing, communes, state).collect()}
+    assert got == {"310000001": "a tie", "090000003": "newer"}
+
+
+def test_latest_facilities_equal_the_batch_job(spark):
+    communes = registry.read_communes(spark, data_dir("odd"))
+    landing, parts = land(spark, registry.FACILITIES, 4)
+    got = versions.streaming_latest_facilities(spark, landing, communes, tempfile.mkdtemp(), max_files_per_trigger=2)
+    assert same_rows(got, latest_facility_versions(csv_scan(spark, parts, ";", tokens=()), communes))

@@ -55,3 +55,28 @@ SELECT c.code_insee, c.nom_commune, c.code_insee[1:2] AS departement,
 FROM communes_c c
 LEFT JOIN (SELECT code_insee, count(*) AS n FROM f GROUP BY 1) s USING (code_insee)
 WHERE c.code_insee[1:2] IN ({REGION_LIST})"""
+
+
+def _date_sql(column: str) -> str:
+    text = trim_sql(column)
+    return f"""coalesce(
+        CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({text} AS DATE) END,
+        CASE WHEN regexp_full_match({text}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+             THEN CAST(try_strptime({text}, '%d/%m/%Y') AS DATE) END)"""
+
+
+# Every day is looked at on its own: it belongs to a gap if no authorisation covers it.
+AUTHORISATION_GAPS_SQL = WITH_CURATED + f""", p AS (
+  SELECT DISTINCT {pad_sql('nofinesset', 9)} AS nofinesset, activite, {_date_sql('dateautor')} AS debut,
+         CASE WHEN datefin IS NULL THEN DATE '9999-01-01' ELSE {_date_sql('datefin')} END AS fin
+  FROM registre_soins),
+valid AS (SELECT * FROM p WHERE fin >= debut AND nofinesset IN (SELECT nofinesset FROM f)),
+days AS (
+  SELECT nofinesset, activite, CAST(unnest(generate_series(min(debut), DATE '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS day
+  FROM valid GROUP BY 1, 2 HAVING min(debut) <= DATE '2026-06-30'),
+bare AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY nofinesset, activite ORDER BY day) AS INTEGER) AS island
+  FROM days d WHERE NOT EXISTS (
+    SELECT 1 FROM valid v WHERE v.nofinesset = d.nofinesset AND v.activite = d.activite AND d.day BETWEEN v.debut AND v.fin))
+SELECT nofinesset, activite, min(day) AS debut, max(day) AS fin, count(*) AS jours, max(day) = DATE '2026-06-30' AS en_cours
+FROM bare GROUP BY nofinesset, activite, island"""

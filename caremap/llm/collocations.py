@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremap.llm.arrow_text import utf8
+from caremap.llm.key_filter import KeyFilter
 from caremap.llm.word_numbers import BREAK, WordNumbers, xxhash64
 from caremap.session import scratch_path
 
@@ -33,8 +34,8 @@ MIN_COUNT, TOP_PHRASES = 10, 2_000
 #: A phrase is dropped if a longer one accounts for this share of its occurrences.
 COVERED_PERCENT = 50
 
-#: Symbols ranked, bits of the table of frequent symbols, and rows and columns of a tile.
-N_RANKED, N_BITS, TILE = 1 << 18, 1 << 26, 1 << 10
+#: Symbols ranked, and rows and columns of a tile.
+N_RANKED, TILE = 1 << 18, 1 << 10
 #: Neighbours counted at a time, words looked up at a time, and words that a worker remembers.
 BLOCK_PAIRS, BLOCK_WORDS, MEMO_WORDS = 1 << 21, 1 << 18, 200_000
 #: Spark's seed for xxhash64.
@@ -47,25 +48,17 @@ _PIECE_BYTES = bytes(
 
 @dataclass(frozen=True)
 class Symbols:
-    """What every task knows of a level: keys by rank, the ranks in order of key, and bits set for all frequent keys."""
+    """What every task knows of a level: keys by rank, the ranks in order of key, and a filter of all frequent keys."""
 
     ranked: np.ndarray
     order: np.ndarray
-    bits: np.ndarray
+    frequent: KeyFilter
 
     @classmethod
     def collect(cls, frequent: DataFrame) -> "Symbols":
-        """From the frequent symbols' key and n. At most N_RANKED keys and N_BITS bits are collected."""
+        """From the frequent symbols' key and n. At most N_RANKED keys are collected, and a filter."""
         ranked = frequent.orderBy(F.desc("n"), "key").limit(N_RANKED).select("key").toArrow()["key"].to_numpy().astype(np.uint64)
-        set_bits = frequent.select(F.pmod("key", F.lit(N_BITS)).alias("bit")).groupBy(F.expr("bit div 32").alias("at")).agg(
-            F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("set")).toArrow()
-        bits = np.zeros(N_BITS // 32, dtype=np.uint32)
-        bits[set_bits["at"].to_numpy()] = set_bits["set"].to_numpy()
-        return cls(ranked, np.argsort(ranked), bits)
-
-    def may_be_frequent(self, keys: np.ndarray) -> np.ndarray:
-        bit = (keys % np.uint64(32 * len(self.bits))).astype(np.int64)
-        return (self.bits[bit >> 5] >> (bit & 31).astype(np.uint32) & 1).astype(bool)
+        return cls(ranked, np.argsort(ranked), KeyFilter.collect(frequent))
 
     def ranks(self, keys: np.ndarray) -> np.ndarray:
         """The rank of every key, or -1."""
@@ -170,7 +163,7 @@ def pair_symbols(keys: np.ndarray, usable: np.ndarray, pairs: Symbols) -> tuple[
     """For every word but the last the pair it begins: key, rank, and whether it may be frequent."""
     first = np.flatnonzero(usable[:-1] & usable[1:])
     found = xxhash64(keys[first + 1], xxhash64(keys[first], _SEED))
-    frequent = pairs.may_be_frequent(found)
+    frequent = pairs.frequent.may_hold(found)
     first, found = first[frequent], found[frequent]
     symbols, ranks, held = np.zeros(len(keys) - 1, dtype=np.uint64), np.full(len(keys) - 1, -1), np.zeros(len(keys) - 1, dtype=bool)
     symbols[first], ranks[first], held[first] = found, pairs.ranks(found), True
@@ -188,7 +181,7 @@ def count_neighbours(documents: DataFrame, words: Symbols, pairs: Symbols | None
         for batch in batches:
             for lang, memo, numbers in reader.read(batch):
                 keys = word_keys(lang, memo.words)
-                usable, ranks = words.may_be_frequent(keys), words.ranks(keys)
+                usable, ranks = words.frequent.may_hold(keys), words.ranks(keys)
                 usable[memo[BREAK]] = False
                 # Blocks overlap by the words that a phrase has beyond its first.
                 for at in range(0, len(numbers), BLOCK_WORDS):

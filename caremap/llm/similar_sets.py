@@ -27,9 +27,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from caremap.llm.arrow_text import blocks, expand_ranges, mix, utf8, word_hashes
 from caremap.llm.components import connected_components
+from caremap.llm.key_filter import KeyFilter
 from caremap.llm.packed import bucket_count, bucket_of, deal, unpack
 from caremap.session import scratch_path
 
@@ -38,6 +40,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 #: Shingles that one task compares, and sets of a larger region that stand in all of its cells.
 MAX_CELL, N_COMMON = 1 << 20, 32
+#: Shingles that a task deals out at a time, and about as many a bucket takes.
+DEALT_SHINGLES, BUCKET_SHINGLES = 500_000, 1_000_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -106,7 +110,7 @@ def _shared_shingles(documents: DataFrame, n_buckets: int) -> DataFrame:
                     half = members[: (len(members) + 1) // 2]
                     held.append((half, key, len(members)))
                     size += len(half)
-                if size >= 2_000_000:
+                if size >= DEALT_SHINGLES:
                     yield _postings(held, n_buckets)
                     held, size = [], 0
             if held:
@@ -254,8 +258,15 @@ def _solve(texts: DataFrame, placed: DataFrame) -> DataFrame:
         roots = Region([sets[k] for k in own]).components() if own else np.zeros(0, dtype=np.int64)
         return pa.table({"set_key": keys[own], "root": keys[own][roots], "component_id": firsts[own][roots]})
 
+    # Most texts stand in no cell, so they are left out before the shuffle.
+    wanted = KeyFilter.collect(placed.select(F.col("first").alias("key")))
+
+    @F.arrow_udf(BooleanType())
+    def may_stand(ids: pa.Array) -> pa.Array:
+        return pa.array(wanted.may_hold(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64)))
+
     path = scratch_path(spark, "linked-sets")
-    (texts.join(placed, F.col("doc_id") == F.col("first")).select("component", "cell", "part", "set_key", "first", "text")
+    (texts.where(may_stand("doc_id")).join(placed, F.col("doc_id") == F.col("first")).select("component", "cell", "part", "set_key", "first", "text")
      .groupBy("component", "cell", "part").applyInArrow(join_cell, schema).write.parquet(path))
     return spark.read.schema(schema).parquet(path)
 
@@ -291,8 +302,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     each. Other columns are dropped.
     """
     spark = documents.sparkSession
-    n_buckets = bucket_count(spark)
     classes = _classes(documents)
+    total = classes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    n_buckets = max(bucket_count(spark), min(total // BUCKET_SHINGLES, 1 << 16))
     rarest = _rarest_shingles(_shared_shingles(documents, n_buckets), n_buckets)
     regions = connected_components(_region_edges(rarest))
     firsts = classes.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"))

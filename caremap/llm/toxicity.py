@@ -25,6 +25,8 @@ from caremap.llm.arrow_text import blocks, run_sums, utf8, word_hashes
 
 #: Most texts a classifier is fitted on, and the number of words it weighs.
 MAX_TOXIC, MAX_UNLABELLED, N_WORDS = 4_000, 12_000, 512
+#: Class prior of the first fit when it has to be estimated.
+FIRST_PRIOR = 0.05
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,29 @@ def _fit(x_toxic: np.ndarray, x_other: np.ndarray, prior: float, steps: int, rat
     return theta[:-1], float(theta[-1])
 
 
+def share_above(toxic: np.ndarray, other: np.ndarray) -> float:
+    """The share of toxic texts among unlabelled ones, from both groups' scores.
+
+    Above any score lie at least as many unlabelled texts as the toxic ones among them, so each score
+    gives an upper bound. The least bound is taken, over scores that half of the toxic texts reach.
+    """
+    levels = np.quantile(toxic, np.linspace(0.05, 0.5, 10))
+    reached = lambda scores: (scores[None, :] >= levels[:, None]).mean(axis=1)
+    return float(np.clip(np.min((reached(other) + 0.5 / len(other)) / reached(toxic)), 1e-4, 0.5))
+
+
+def estimate_prior(x_toxic: np.ndarray, x_other: np.ndarray) -> float:
+    """The class prior without any text known to be clean. Each half of the toxic examples is scored by
+    what the other half taught."""
+    if len(x_toxic) < 2:
+        return FIRST_PRIOR
+    found = []
+    for half in (0, 1):
+        weights, _ = _fit(x_toxic[half::2], x_other, FIRST_PRIOR, steps=200, rate=0.05, decay=1e-3)
+        found.append(share_above(x_toxic[1 - half :: 2] @ weights, x_other @ weights))
+    return sum(found) / 2
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -109,8 +134,9 @@ def fit_toxicity(
     """Fit on labelled toxic texts and a sample of all others.
 
     labels holds doc_id and toxic (1 or 0; null is ignored). Its zeros serve only to estimate the
-    class prior. At most max_toxic and max_unlabelled texts are used, picked by a hash of the id.
-    Without a toxic example every text gets the prior's score.
+    class prior, the share of toxic texts; without zeros it is estimated from how many unlabelled
+    texts score like toxic ones. At most max_toxic and max_unlabelled texts are used, picked by a hash
+    of the id. Without a toxic example, or with no other text, every text scores close to 0.
     """
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = marked.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
@@ -122,18 +148,20 @@ def fit_toxicity(
     known = set(toxic_ids.tolist())
     toxic = [w for i, w in sorted(words.items()) if i in known]
     other = [w for i, w in sorted(words.items()) if i not in known]
-    intercept = float(np.log(prior / (1 - prior)))
     if not toxic or not other:
-        return ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), intercept)
+        return ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), -30.0)
     chosen = _choose_words(toxic, other, n_words)
 
     def presence(rows: list[np.ndarray]) -> np.ndarray:
         bounds = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
-        x = np.zeros((len(rows), len(chosen)), dtype=np.float32)
+        x = np.zeros((len(rows), len(chosen)))
         x[_word_presence(np.concatenate(rows), bounds, chosen)] = 1
         return x
 
-    weights, intercept = _fit(presence(toxic), presence(other), prior, steps=600, rate=0.05, decay=1e-5)
+    x_toxic, x_other = presence(toxic), presence(other)
+    if counts.n == counts.toxic:
+        prior = estimate_prior(x_toxic, x_other)
+    weights, intercept = _fit(x_toxic, x_other, prior, steps=600, rate=0.05, decay=1e-5)
     return ToxicityModel(chosen, weights, intercept)
 
 

@@ -25,6 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremap.sources.files import FileInfo
 from caremap.session import ensure_checkpoint_dir, scratch_path
 
 ARCHIVE_BYTES, CHUNK_BYTES, GZIP_LEVEL = 256 << 20, 1 << 20, 3
@@ -38,9 +39,7 @@ def payload_digest(payload: bytes) -> str:
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:"):
-        path = "/" + path[5:].lstrip("/")
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(FileInfo(path, path.rsplit("/", 1)[-1], 0).uri)
 
 
 def format_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -165,7 +164,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
         if held:
             yield batch(held)
 
-    return archives.select("path").repartition("path").mapInArrow(read, RECORDS)
+    # Paths are few bytes, so only a stated number keeps Spark from reading them all in one task.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(read, RECORDS)
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

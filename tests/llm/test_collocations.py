@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from caremap.llm import collocations
+from caremap.llm import collocations, key_filter
 
 SCHEMA = "lang string, text string, n long, phrase int"
 
@@ -47,7 +47,7 @@ def plain_loop(rows: list[tuple], min_count: int, top: int) -> set[tuple]:
 @pytest.mark.parametrize("n_ranked", [1 << 18, 4])
 def test_phrases_match_a_plain_loop(spark, monkeypatch, n_ranked):
     monkeypatch.setattr(collocations, "N_RANKED", n_ranked)
-    monkeypatch.setattr(collocations, "N_BITS", 1 << 18 if n_ranked > 4 else 32)
+    monkeypatch.setattr(key_filter, "N_BITS", 1 << 18 if n_ranked > 4 else 32)
     rows = made_up_documents(1, 400)
     got = collocations.mine_phrases(spark.createDataFrame(rows, SCHEMA), min_count=10, top=25).collect()
     expected = plain_loop(rows, 10, 25)

@@ -294,3 +294,31 @@ def test_empty_tables(spark):
     assert language_model.score_documents(none, F.lit(True)).count() == 0
     assert mixing.mix_documents(none).count() == 0
     assert quality.judge_documents(none).count() == 0
+
+
+def test_toxicity_learns_from_confirmed_examples_alone(spark):
+    """Texts made up for the test: one in ten insults, and only half of those are known."""
+    rng = random.Random(12)
+    common, insults = [f"word{k}" for k in range(200)], [f"insult{k}" for k in range(12)]
+    rows = [(k, " ".join(rng.choice(common) for _ in range(40)) + (" " + " ".join(rng.sample(insults, 4)) if k % 10 == 0 else "")) for k in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1) for k in range(0, 3000, 20)], "doc_id long, toxic int")
+    scored = lambda model: {r.doc_id: r.s for r in documents.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("s")).collect()}
+    got = scored(toxicity.fit_toxicity(documents, labels))
+    assert sum((s >= 0.5) == (k % 10 == 0) for k, s in got.items()) >= 2970
+    assert max(scored(toxicity.fit_toxicity(documents, labels.limit(0))).values()) < 0.5
+
+
+def test_prior_is_the_share_of_high_scores():
+    rng = np.random.default_rng(1)
+    toxic, other = rng.normal(4, 1, 500), np.concatenate([rng.normal(0, 1, 9000), rng.normal(4, 1, 1000)])
+    assert toxicity.share_above(toxic, other) == pytest.approx(0.1, abs=0.02)
+
+
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.createDataFrame([(k, f"http://a/{k}", f"page {k}") for k in range(60)], "page_id long, url string, html string")
+    folder = scratch_path(spark, "archives with spaces")
+    archives = warc.write_archives(pages, folder, archive_bytes=200)
+    records = warc.read_archives(archives)
+    tasks = records.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert archives.count() > 20 and tasks > 10 and records.count() == 60

@@ -22,8 +22,8 @@ class FileInfo:
         if not colon:
             return "file://" + quote(self.path)
         if scheme == "file":
-            return "file:///" + quote(rest.lstrip("/"))
-        return ("s3" if scheme in ("s3a", "s3n") else scheme) + ":" + quote(rest)
+            return "file:///" + quote(rest.lstrip("/"), safe="/:@")
+        return ("s3" if scheme in ("s3a", "s3n") else scheme) + ":" + quote(rest, safe="/:@")
 
 
 def _fs(spark: SparkSession, path: str):

@@ -3,6 +3,10 @@
 Each stage takes all documents that the one before it kept and reads other tables from the folder.
 The result of every stage is written as Parquet and read again by the next, so a stage that fails can
 be run again from there.
+
+Null and empty texts pass every stage but mixing, which takes no words from them. Rows that repeat
+are copies: one of them stays. Columns beyond doc_id and text are carried along whatever they are
+called, up to the last stage, which returns doc_id, ids and n_tokens.
 """
 
 from __future__ import annotations
@@ -30,11 +34,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that an earlier one holds; those with nothing left are dropped."""
-    cleaned = repeated_text.remove_repeats(docs)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    # The other columns travel as one, whatever their names.
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("others"))
+    cleaned = repeated_text.remove_repeats(packed)
     text = F.when(F.col("repeats.spans").isNull(), F.col("text")).otherwise(
         repeated_text.readable_without_spans(F.col("text"), F.col("repeats.spans")))
     cleaned = cleaned.withColumn("text", text).where("repeats.spans is null or text <> ''")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select([kept[c].alias(c) if c in kept else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

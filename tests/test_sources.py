@@ -8,6 +8,7 @@ import tempfile
 
 from caremap import rules as R
 from caremap.sources.delimited import csv_scan, csv_scan_typed, csv_writer
+from caremap.sources.files import FileInfo
 from caremap.sources.landing import file_manifest, landing_ingest, source_integrity
 
 # Made-up registry lines for the test: a separator and doubled quotes inside
@@ -112,3 +113,10 @@ def test_bounds_are_checked_before_rounding(spark):
     outside = (0.0, rounded) if lat > rounded else (rounded, 90.0)
     bounded = lambert93_to_wgs84_bounded(F.col("x"), F.col("y"), lat_range=outside)
     assert point.select(*bounded).first()[:] == (None, None)
+
+
+def test_paths_become_addresses_that_other_libraries_know():
+    address = lambda path: FileInfo(path, "", 0).uri
+    assert address("s3a://bucket/a b/c") == "s3://bucket/a%20b/c"
+    assert address("hdfs://host:8020/a b") == "hdfs://host:8020/a%20b"
+    assert address("file:/a b/c") == address("/a b/c") == "file:///a%20b/c"

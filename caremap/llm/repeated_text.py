@@ -37,6 +37,8 @@ from caremap.session import scratch_path
 MIN_BYTES = 100
 #: Suffixes need more room than the other steps' numbers, so their buckets are smaller.
 TEXT_BUCKETS = 4
+#: Bytes of all texts for each bucket of the other steps.
+BUCKET_BYTES = 8 << 20
 #: Blocks of text from which on an anchor counts as common.
 COMMON_BLOCKS = 100
 _POSITION = np.uint64((1 << 21) - 1)
@@ -364,12 +366,13 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     its text both count as the first copy.
     """
     spark = documents.sparkSession
-    n_buckets = bucket_count(spark)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
     path = scratch_path(spark, "text-keys")
     keyed.select("doc_id", "text_key", F.octet_length("text").alias("n_bytes")).write.parquet(path)
     keys = spark.read.schema("doc_id long, text_key long, n_bytes int").parquet(path)
+    total = keys.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
+    n_buckets = max(bucket_count(spark), min(total // BUCKET_BYTES, 1 << 13))
     firsts = keys.where(F.col("n_bytes") >= min_bytes).groupBy("text_key").agg(F.min("doc_id").alias("first"))
     copies = keys.where(F.col("n_bytes") >= min_bytes).join(firsts, "text_key").where("doc_id <> first").select(
         "doc_id", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").cast("long").alias("end"))).alias("spans"))

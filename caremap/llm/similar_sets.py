@@ -97,6 +97,17 @@ def _classes(documents: DataFrame) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _about(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The texts whose doc_id is a `first`, and perhaps a few others: what is not needed is not shuffled."""
+    wanted = KeyFilter.collect(firsts.select(F.col("first").alias("key")))
+
+    @F.arrow_udf(BooleanType())
+    def may_be_wanted(ids: pa.Array) -> pa.Array:
+        return pa.array(wanted.may_hold(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64)))
+
+    return texts.where(may_be_wanted("doc_id"))
+
+
 def _shared_shingles(documents: DataFrame, n_buckets: int) -> DataFrame:
     """Packed by class: shingles of the first half of each set that other classes hold too."""
 
@@ -258,15 +269,8 @@ def _solve(texts: DataFrame, placed: DataFrame) -> DataFrame:
         roots = Region([sets[k] for k in own]).components() if own else np.zeros(0, dtype=np.int64)
         return pa.table({"set_key": keys[own], "root": keys[own][roots], "component_id": firsts[own][roots]})
 
-    # Most texts stand in no cell, so they are left out before the shuffle.
-    wanted = KeyFilter.collect(placed.select(F.col("first").alias("key")))
-
-    @F.arrow_udf(BooleanType())
-    def may_stand(ids: pa.Array) -> pa.Array:
-        return pa.array(wanted.may_hold(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64)))
-
     path = scratch_path(spark, "linked-sets")
-    (texts.where(may_stand("doc_id")).join(placed, F.col("doc_id") == F.col("first")).select("component", "cell", "part", "set_key", "first", "text")
+    (_about(texts, placed).join(placed, F.col("doc_id") == F.col("first")).select("component", "cell", "part", "set_key", "first", "text")
      .groupBy("component", "cell", "part").applyInArrow(join_cell, schema).write.parquet(path))
     return spark.read.schema(schema).parquet(path)
 
@@ -305,14 +309,14 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     classes = _classes(documents)
     total = classes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     n_buckets = max(bucket_count(spark), min(total // BUCKET_SHINGLES, 1 << 16))
-    rarest = _rarest_shingles(_shared_shingles(documents, n_buckets), n_buckets)
-    regions = connected_components(_region_edges(rarest))
     firsts = classes.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"))
+    texts = documents.select("doc_id", "text")
+    rarest = _rarest_shingles(_shared_shingles(_about(texts, firsts), n_buckets), n_buckets)
+    regions = connected_components(_region_edges(rarest))
     path = scratch_path(spark, "cells")
     deal_cells(firsts.join(regions, F.col("set_key") == F.col("node")).drop("node")).write.parquet(path)
     dealt = spark.read.schema("component long, set_key long, first long, n_shingles long, n_cells long, cell long, cells array<long>").parquet(path)
 
-    texts = documents.select("doc_id", "text")
     linked = _solve(texts, dealt.withColumn("cell", F.explode("cells")).withColumn("part", F.lit(0)))
     large = dealt.where("n_cells > 1")
     if not large.isEmpty():

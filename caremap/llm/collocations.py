@@ -31,6 +31,8 @@ from caremap.llm.word_numbers import BREAK, WordNumbers, xxhash64
 from caremap.session import scratch_path
 
 MIN_COUNT, TOP_PHRASES = 10, 2_000
+#: Shares into which a language's phrases are dealt for ranking.
+N_SHARES = 64
 #: A phrase is dropped if a longer one accounts for this share of its occurrences.
 COVERED_PERCENT = 50
 
@@ -239,8 +241,11 @@ def mine_phrases(documents: DataFrame, min_count: int = MIN_COUNT, top: int = TO
         "lang", F.concat_ws(" ", "start", "end").alias("phrase"), F.col("n").alias("a"), "cut.l", "cut.r", "cut.score")
 
     totals = counted.groupBy("lang").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    best = two.unionByName(three).withColumn("rank", rank).where(F.col("rank") <= top)
+    # Each language's phrases are dealt into shares, and only the first of each share are ranked together.
+    rank = lambda *group: F.row_number().over(Window.partitionBy("lang", *group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    best = two.unionByName(three).withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(N_SHARES)))
+    for group in (["share"], []):
+        best = best.withColumn("rank", rank(*group)).where(F.col("rank") <= top)
     return best.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 

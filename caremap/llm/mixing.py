@@ -1,10 +1,12 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Every source gets a target number of words by weight, never more than `max_repeats` times what it
-holds. A source first gives as many whole copies of all its documents as fit the target. The rest
-is sampled: documents are ranked by the odds of a random number over the odds of being included,
-and the lowest ranks are taken until the source's remaining words are reached. Random numbers are
-hashes of the document's id, so every run mixes alike.
+holds. Within a source a document is wanted in proportion to a power of its length, as longer texts
+teach longer context, up to `max_repeats` times. The whole part of that number is taken for certain;
+the fraction is the document's chance of one more copy. Those copies are sampled: documents are ranked
+by the odds of a random number over the odds of their chance, and the lowest ranks are taken until the
+source's remaining words are reached. Random numbers are hashes of the document's id, so every run
+mixes alike.
 
 No source is sorted as a whole: ranks are summed in fine bins first and only the bin in which a
 source reaches its target is put in order.
@@ -20,6 +22,8 @@ from caremap.session import ensure_checkpoint_dir, scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS, SHARE, MAX_REPEATS = (5, 2, 1), 1.5, 2
+#: Power of a document's words to which the number of its copies is proportional; 0 treats all alike.
+LENGTH_POWER = 0.5
 N_BINS = 1 << 14
 
 
@@ -44,35 +48,60 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
         .select("source", "source_size", F.least("most", F.col("level") * F.col("weight")).alias("target")))
 
 
-def _rank(doc_id: Column, included: Column) -> Column:
-    """The Pareto rank q, random odds over inclusion odds, as q / (1 + q) between 0 and 1."""
-    random = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), doc_id), 11) + 0.5) / float(1 << 53)
+def wanted_copies(sizes: DataFrame, targets: DataFrame, max_repeats: int, length_power: float) -> DataFrame:
+    """Copies that a source takes of its documents of each size: source, size, source_size, target,
+    whole (certain copies), chance (of one more) and rest (words the source has left for those).
+
+    A document of n words is wanted c * n ** length_power times, but at most max_repeats times, with the
+    one c for each source that makes the words wanted add up to its target. If the longest documents are
+    at their most, c follows from what is left for the others. Every such split gives a lower limit for c,
+    and the true split reaches it, so c is the highest of them. A window takes one row for each size.
+    """
+    source = Window.partitionBy("source")
+    longest_first = source.orderBy(F.desc("size"))
+    return (
+        sizes.groupBy("source", "size").agg((F.count("*") * F.col("size")).alias("words")).alias("s")
+        .join(targets.alias("t"), F.expr("s.source <=> t.source")).select("s.*", "source_size", "target")
+        .withColumn("pull", F.pow(F.greatest("size", F.lit(1)), F.lit(float(length_power))))
+        .withColumn("full", F.coalesce(F.sum("words").over(longest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * max_repeats)
+        .withColumn("pulled", F.sum(F.col("words") * F.col("pull")).over(longest_first.rowsBetween(0, Window.unboundedFollowing)))
+        .withColumn("c", F.max(F.when(F.col("pulled") > 0, (F.col("target") - F.col("full")) / F.col("pulled"))).over(source))
+        .withColumn("wanted", F.coalesce(F.least(F.lit(float(max_repeats)), F.col("c") * F.col("pull")), F.lit(0.0)))
+        .withColumn("whole", F.floor("wanted").cast("int"))
+        .select("source", "size", "source_size", "target", "whole", (F.col("wanted") - F.col("whole")).alias("chance"),
+                F.greatest(F.lit(0.0), F.col("target") - F.sum(F.col("words") * F.col("whole")).over(source)).alias("rest")))
+
+
+def _rank(doc_id: Column, chance: Column, seed: int) -> Column:
+    """The Pareto rank q, random odds over the odds of the chance, as q / (1 + q) between 0 and 1."""
+    random = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) + 0.5) / float(1 << 53)
     odds = random / (1 - random)
-    inclusion = included / (1 - included)
-    return F.when(included > 0, odds / (odds + inclusion)).otherwise(1.0)
+    return F.when(chance > 0, odds / (odds + chance / (1 - chance))).otherwise(1.0)
 
 
 def mix_sources(
     sizes: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
     share: float = SHARE,
-    max_repeats: float = MAX_REPEATS,
+    max_repeats: int = MAX_REPEATS,
+    length_power: float = LENGTH_POWER,
+    seed: int = 0,
 ) -> DataFrame:
     """How often the mix takes every document: the input's doc_id, source and size, with
     source_size, target and copies.
 
     sizes holds doc_id, source (null is a source of its own) and size, the words of the document.
     It is read several times and should be a stored table. Rows that repeat an id are ranked alike.
-    Documents without words never count against a target.
+    Documents without words never count against a target; they are wanted like those of one word.
     """
-    targets = source_targets(sizes, weights, share, max_repeats)
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
-    plan = targets.withColumn("whole", whole).withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
-
+    spark = sizes.sparkSession
+    wanted = wanted_copies(sizes, source_targets(sizes, weights, share, max_repeats), max_repeats, length_power)
+    path = scratch_path(spark, "wanted-copies")
+    wanted.write.parquet(path)
     ranked = (
-        sizes.select("doc_id", "source", "size").alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source"))
-        .select("d.*", "source_size", "target", "whole", "rest",
-                _rank(F.col("doc_id"), F.when(F.col("source_size") > 0, F.col("rest") / F.col("source_size")).otherwise(0.0)).alias("rank"))
+        sizes.select("doc_id", "source", "size").alias("d")
+        .join(spark.read.schema(wanted.schema).parquet(path).alias("w"), F.expr("d.source <=> w.source and d.size = w.size"))
+        .select("d.*", "source_size", "target", "whole", "rest", _rank(F.col("doc_id"), F.col("chance"), seed).alias("rank"))
         .withColumn("bin", F.floor(F.col("rank") * N_BINS)))
 
     before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)

@@ -93,6 +93,16 @@ def test_regions_link_across_cells():
     assert similar_sets.Region(sets).components().tolist() == labels
 
 
+def test_longest_previous_factors_match_a_plain_search():
+    rng = np.random.default_rng(5)
+    for alphabet, n, most in ((2, 300, 12), (3, 200, 7), (1, 50, 12), (26, 200, 20), (2, 12, 12)):
+        data = rng.integers(97, 97 + alphabet, n).astype(np.uint8).tobytes() * (1 + (alphabet == 26))
+        starts = range(len(data) - most + 1)
+        common = lambda a, b: next((k for k in range(most) if data[a + k] != data[b + k]), most)
+        expected = [max((common(a, b) for b in range(a)), default=0) for a in starts]
+        assert repeated_text.longest_previous_factors(np.frombuffer(data, dtype=np.uint8), np.array(starts), most).tolist() == expected
+
+
 @pytest.mark.parametrize("min_bytes, common_blocks", [(7, 100), (100, 100), (7, 2), (100, 2)])
 def test_repeats_match_brute_force(spark, monkeypatch, min_bytes, common_blocks):
     monkeypatch.setattr(repeated_text, "COMMON_BLOCKS", common_blocks)
@@ -251,6 +261,22 @@ def test_mix_reaches_targets(spark):
     assert ((by_source.taken - by_source.target).abs() <= 30).all()
 
 
+def test_copies_follow_the_chances_of_each_length(spark):
+    """The mean over documents and seeds equals c * sqrt(words), at most 2, with c found by halving."""
+    sizes = {"a": [4] * 160 + [25] * 160 + [100] * 160, "b": [9] * 240 + [400] * 12, "c": [16, 64] * 80}
+    rows = [(k, s, n) for k, (s, n) in enumerate((s, n) for s, group in sizes.items() for n in group)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, size long").cache()
+    runs = [mixing.mix_sources(frame, seed=seed).select("source", "size", "target", "copies").toPandas() for seed in range(3)]
+    for source, group in sizes.items():
+        low, high, target = 0.0, 10.0, runs[0][runs[0].source == source].target.iloc[0]
+        for _ in range(60):
+            c = (low + high) / 2
+            low, high = (c, high) if sum(n * min(2, c * n**0.5) for n in group) < target else (low, c)
+        for n in set(group):
+            got = np.mean([r[(r.source == source) & (r["size"] == n)].copies.mean() for r in runs])
+            assert got == pytest.approx(min(2, c * n**0.5), abs=0.1)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(11)
     plain, bad = [f"w{k}" for k in range(300)], ["badword", "worseword"]  # stand-ins for insults

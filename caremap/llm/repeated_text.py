@@ -4,14 +4,14 @@ A byte is removed if it lies in a string of `min_bytes` bytes that also starts e
 with a smaller id, or further up in its own. The first copy of every passage stays.
 
 Whether a string has an earlier copy is what the longest-previous-factor array tells: in suffix order
-the previous smaller position is the neighbour to compare with. A suffix array of all text at once
-fits no machine, so candidates meet in buckets first:
+the nearest smaller positions before and after a suffix are where its longest earlier match lies. A
+suffix array of all text at once fits no machine, so candidates meet in buckets first:
 
 1.  Every string of min_bytes bytes picks an anchor, the fragment in it with the smallest hash. Equal
     strings pick equal anchors, and neighbouring strings mostly share theirs.
 2.  Only strings whose anchor occurs more than once can repeat. Their text goes to the anchor's bucket.
-3.  Each bucket sorts the suffixes of its text by their first min_bytes bytes, then by position. A
-    suffix that agrees with its neighbour before it on all of them has an earlier copy.
+3.  Each bucket sorts the suffixes of its text and finds their longest previous factors, counted up to
+    min_bytes. Strings that reach min_bytes have an earlier copy.
 
 Exact copies of whole documents are settled by a hash and take no part in this. A passage that very
 many documents share does not fill one bucket: what a block of text already shows to be repeated goes
@@ -148,28 +148,85 @@ def _repeated_anchors(documents: DataFrame, n_buckets: int, min_bytes: int) -> D
     return documents.sparkSession.read.schema(stored).parquet(path)
 
 
-def has_earlier_copy(text: np.ndarray, starts: np.ndarray, order_of: tuple[np.ndarray, ...], min_bytes: int) -> np.ndarray:
-    """Whether the min_bytes bytes at each start also lie at a start that comes earlier.
+def prefix_ranks(text: np.ndarray, n_bytes: int) -> np.ndarray:
+    """Numbers that order the suffixes of text by their first n_bytes bytes.
 
-    order_of holds sort keys of the starts, the most important last. The suffixes are ranked by their
-    first 1, 2, 4, ... bytes until min_bytes are covered; two overlapping ranks cover any length.
+    Ranks by 1, 2, 4, ... bytes follow from each other; two that overlap cover any length.
     """
     rank, width = text.astype(np.uint64), 1
-    padded = lambda values, by: np.concatenate([values[by:], np.zeros(min(by, len(values)), dtype=np.uint64)])
-    while width < 8 and 2 * width <= min_bytes:
-        rank = rank << np.uint64(8 * width) | padded(rank, width)
+    while width < 8 and 2 * width <= n_bytes:
+        rank = rank << np.uint64(8 * width) | _moved(rank, width)
         width *= 2
-    while 2 * width <= min_bytes:
+    while width < n_bytes:
+        step = min(width, n_bytes - width)
         rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
-        rank = rank << np.uint64(32) | padded(rank, width)
-        width *= 2
-    if width < min_bytes:
-        rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
-        rank = rank << np.uint64(32) | padded(rank, min_bytes - width)
-    ranks = rank[starts]
-    suffixes = np.lexsort((*order_of, ranks))
-    out = np.zeros(len(starts), dtype=bool)
-    out[suffixes[1:]] = ranks[suffixes[1:]] == ranks[suffixes[:-1]]
+        rank = rank << np.uint64(32) | _moved(rank, step)
+        width += step
+    return rank
+
+
+def _moved(values: np.ndarray, by: int) -> np.ndarray:
+    return np.concatenate([values[by:], np.zeros(min(by, len(values)), dtype=values.dtype)])
+
+
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For every value the place of the nearest smaller one before it, or -1.
+
+    All values climb a tree of minima until a node to their left holds a smaller one, then go down to it.
+    """
+    levels = [values]
+    while len(levels[-1]) > 1:
+        pairs = np.append(levels[-1], levels[-1][-1:]) if len(levels[-1]) % 2 else levels[-1]
+        levels.append(np.minimum(pairs[::2], pairs[1::2]))
+    item, node, met = np.arange(len(values)), np.arange(len(values)), []
+    for least in levels[:-1]:
+        smaller = (node % 2 == 1) & (least[node - 1] < values[item])
+        met.append((item[smaller], node[smaller] - 1))
+        item, node = item[~smaller], node[~smaller] // 2
+    item, node = item[:0], node[:0]
+    for least, (new, at) in zip(levels[-2::-1], met[::-1]):
+        right = np.minimum(2 * node + 1, len(least) - 1)
+        node = np.where(least[right] < values[item], right, 2 * node)
+        item, node = np.concatenate([item, new]), np.concatenate([node, at])
+    out = np.full(len(values), -1)
+    out[item] = node
+    return out
+
+
+def common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    """How many bytes from a and from b on are equal, up to `most`."""
+    eight = text.astype(np.uint64)
+    for width in (1, 2, 4):
+        eight = eight << np.uint64(8 * width) | _moved(eight, width)
+    out, same = np.full(len(a), most), np.arange(len(a))
+    for done in range(0, most, 8):
+        differ = eight[np.minimum(a[same] + done, len(text) - 1)] ^ eight[np.minimum(b[same] + done, len(text) - 1)]
+        ended = differ > 0
+        equal = sum((differ[ended] < np.uint64(1 << bits)).astype(np.int64) for bits in range(8, 64, 8))
+        out[same[ended]] = np.minimum(most, done + equal)
+        same = same[~ended]
+    return out
+
+
+def longest_previous_factors(text: np.ndarray, starts: np.ndarray, most: int) -> np.ndarray:
+    """For every start, how many bytes from it on also lie at an earlier start, up to `most`.
+
+    The starts are in order of their position, and `most` bytes follow each. In suffix order the longest
+    match among earlier starts is with the nearest start of a smaller position, before or after. Of
+    suffixes that agree on `most` bytes only the first can lack a match of that length.
+    """
+    ranks = prefix_ranks(text, most)[starts]
+    suffixes = np.argsort(ranks, kind="stable")
+    new = np.ones(len(starts), dtype=bool)
+    new[1:] = ranks[suffixes[1:]] != ranks[suffixes[:-1]]
+    first = suffixes[new]
+    out = np.full(len(starts), most)
+    out[first] = 0
+    for order in (first, first[::-1]):
+        earlier = previous_smaller(order)
+        found = np.flatnonzero(earlier >= 0)
+        at, match = order[found], order[earlier[found]]
+        out[at] = np.maximum(out[at], common_prefixes(text, starts[at], starts[match], most))
     return out
 
 
@@ -293,12 +350,13 @@ def _repeated_ranges(candidates: DataFrame, common: np.ndarray, n_buckets: int,
         at = np.cumsum(lengths) - lengths
         hashes = np.concatenate([piece_hashes(text[at[a] : at[b - 1] + lengths[b - 1]], lengths[a:b]) for a, b in blocks(np.append(at, len(text)))])
         own, copy = split_copies(hashes, ids, starts)
+        own = own[np.lexsort((starts[own], ids[own]))]
         text = text[expand_ranges(at[own], lengths[own])]
         at_own = np.cumsum(lengths[own]) - lengths[own]
         string = expand_ranges(at_own, counts[own])
         piece = np.repeat(own, counts[own])
         start = expand_ranges(starts[own], counts[own])
-        again = has_earlier_copy(text, string, (start, ids[piece]), min_bytes)
+        again = longest_previous_factors(text, string, min_bytes) == min_bytes
         first = again & np.concatenate([[True], ~again[:-1] | (piece[1:] != piece[:-1])])
         last = again & np.concatenate([~again[1:] | (piece[1:] != piece[:-1]), [True]])
         ids = np.concatenate([ids[copy], ids[piece[first]]])

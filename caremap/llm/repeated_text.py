@@ -10,8 +10,9 @@ suffix array of all text at once fits no machine, so candidates meet in buckets
 1.  Every string of min_bytes bytes picks an anchor, the fragment in it with the smallest hash. Equal
     strings pick equal anchors, and neighbouring strings mostly share theirs.
 2.  Only strings whose anchor occurs more than once can repeat. Their text goes to the anchor's bucket.
-3.  Each bucket sorts the suffixes of its text and finds their longest previous factors, counted up to
-    min_bytes. Strings that reach min_bytes have an earlier copy.
+3.  Each bucket keeps one of equal pieces of text, sorts the suffixes of those that share an anchor and
+    finds their longest previous factors, counted up to min_bytes. Strings that reach min_bytes have an
+    earlier copy.
 
 Exact copies of whole documents are settled by a hash and take no part in this. A passage that very
 many documents share does not fill one bucket: what a block of text already shows to be repeated goes
@@ -148,25 +149,40 @@ def _repeated_anchors(documents: DataFrame, n_buckets: int, min_bytes: int) -> D
     return documents.sparkSession.read.schema(stored).parquet(path)
 
 
-def prefix_ranks(text: np.ndarray, n_bytes: int) -> np.ndarray:
-    """Numbers that order the suffixes of text by their first n_bytes bytes.
+def next_eight(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from every place on as one number that orders like them; zeros follow the text."""
+    eight = text.astype(np.uint64)
+    for width in (1, 2, 4):
+        eight <<= np.uint64(8 * width)
+        eight[:-width] |= eight[width:] >> np.uint64(8 * width)
+    return eight
+
+
+def prefix_ranks(eight: np.ndarray, n_bytes: int) -> np.ndarray:
+    """Numbers that order the suffixes of a text by their first n_bytes bytes, from next_eight.
 
-    Ranks by 1, 2, 4, ... bytes follow from each other; two that overlap cover any length.
+    Suffixes that agree so far form a group, whose rank is the number of suffixes before it. Ranks by
+    8, 16, 32, ... bytes follow from each other, and only groups of several suffixes are sorted again.
     """
-    rank, width = text.astype(np.uint64), 1
-    while width < 8 and 2 * width <= n_bytes:
-        rank = rank << np.uint64(8 * width) | _moved(rank, width)
-        width *= 2
-    while width < n_bytes:
+    width, place = min(8, n_bytes), np.arange(len(eight))
+    rank, key = np.zeros(len(eight) + n_bytes, dtype=np.uint64), eight >> np.uint64(64 - 8 * width)
+    group = np.zeros(len(eight), dtype=np.uint64)
+    while True:
+        order = np.argsort(key)
+        key, place, group = key[order], place[order], group[order]
+        index = np.arange(len(key), dtype=np.uint64)
+        firsts = lambda values: np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]
+        before = np.maximum.accumulate(np.where(firsts(group), index, 0))
+        new = firsts(key)
+        group = group + np.maximum.accumulate(np.where(new, index, 0)) - before
+        rank[place] = group
+        several = ~(new & np.append(new[1:], True)[: len(new)])
+        place, group = place[several], group[several]
+        if width == n_bytes or not len(place):
+            return rank[: len(eight)]
         step = min(width, n_bytes - width)
-        rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
-        rank = rank << np.uint64(32) | _moved(rank, step)
+        key = group << np.uint64(32) | rank[place + step]
         width += step
-    return rank
-
-
-def _moved(values: np.ndarray, by: int) -> np.ndarray:
-    return np.concatenate([values[by:], np.zeros(min(by, len(values)), dtype=values.dtype)])
 
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
@@ -193,17 +209,15 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-    """How many bytes from a and from b on are equal, up to `most`."""
-    eight = text.astype(np.uint64)
-    for width in (1, 2, 4):
-        eight = eight << np.uint64(8 * width) | _moved(eight, width)
+def common_prefixes(eight: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    """How many bytes from a and from b on are equal, up to `most`, from next_eight."""
     out, same = np.full(len(a), most), np.arange(len(a))
     for done in range(0, most, 8):
-        differ = eight[np.minimum(a[same] + done, len(text) - 1)] ^ eight[np.minimum(b[same] + done, len(text) - 1)]
+        differ = eight[np.minimum(a[same] + done, len(eight) - 1)] ^ eight[np.minimum(b[same] + done, len(eight) - 1)]
         ended = differ > 0
-        equal = sum((differ[ended] < np.uint64(1 << bits)).astype(np.int64) for bits in range(8, 64, 8))
-        out[same[ended]] = np.minimum(most, done + equal)
+        # The exponent of a number tells its highest bit; rounding it up could reach the next one.
+        bits = np.frexp((differ[ended] & ~(differ[ended] >> np.uint64(1))).astype(np.float64))[1]
+        out[same[ended]] = np.minimum(most, done + (64 - bits) // 8)
         same = same[~ended]
     return out
 
@@ -215,7 +229,8 @@ def longest_previous_factors(text: np.ndarray, starts: np.ndarray, most: int) ->
     match among earlier starts is with the nearest start of a smaller position, before or after. Of
     suffixes that agree on `most` bytes only the first can lack a match of that length.
     """
-    ranks = prefix_ranks(text, most)[starts]
+    eight = next_eight(text)
+    ranks = prefix_ranks(eight, most)[starts]
     suffixes = np.argsort(ranks, kind="stable")
     new = np.ones(len(starts), dtype=bool)
     new[1:] = ranks[suffixes[1:]] != ranks[suffixes[:-1]]
@@ -226,7 +241,7 @@ def longest_previous_factors(text: np.ndarray, starts: np.ndarray, most: int) ->
         earlier = previous_smaller(order)
         found = np.flatnonzero(earlier >= 0)
         at, match = order[found], order[earlier[found]]
-        out[at] = np.maximum(out[at], common_prefixes(text, starts[at], starts[match], most))
+        out[at] = np.maximum(out[at], common_prefixes(eight, starts[at], starts[match], most))
     return out
 
 
@@ -290,7 +305,8 @@ def _repeated_ranges(candidates: DataFrame, common: np.ndarray, n_buckets: int,
 
     def without_text(buckets: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         packed = deal(buckets, n_all, ids=ids, starts=starts, counts=counts)
-        return packed.append_column("text", pa.array([b""] * len(packed), type=pa.binary()))
+        nothing = pa.array([b""] * len(packed), type=pa.binary())
+        return packed.append_column("anchors", nothing).append_column("text", nothing)
 
     def single_strings(text: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The earliest of equal strings with their hashes as counts, and runs of its copies."""
@@ -333,7 +349,7 @@ def _repeated_ranges(candidates: DataFrame, common: np.ndarray, n_buckets: int,
                 rows, starts, counts, buckets = rows[own], starts[own], counts[own], buckets[own]
                 lengths = lengths[own]
                 text = data[expand_ranges(bounds[rows] + starts, lengths)]
-                packed = deal(buckets, n_texts, ids=ids[rows], starts=starts, counts=counts)
+                packed = deal(buckets, n_texts, ids=ids[rows], starts=starts, counts=counts, anchors=anchors[own].astype(np.uint32))
                 ends = np.cumsum(lengths)[np.append(np.flatnonzero(np.diff(buckets)), len(buckets) - 1)]
                 yield packed.append_column("text", pa.array([t.tobytes() for t in np.split(text, ends[:-1])], type=pa.binary()))
 
@@ -350,6 +366,9 @@ def _repeated_ranges(candidates: DataFrame, common: np.ndarray, n_buckets: int,
         at = np.cumsum(lengths) - lengths
         hashes = np.concatenate([piece_hashes(text[at[a] : at[b - 1] + lengths[b - 1]], lengths[a:b]) for a, b in blocks(np.append(at, len(text)))])
         own, copy = split_copies(hashes, ids, starts)
+        # Equal strings have equal anchors, so a piece whose anchor is in no other holds nothing repeated.
+        _, name, held_by = np.unique(unpack(table["anchors"], np.uint32)[own], return_inverse=True, return_counts=True)
+        own = own[held_by[name] > 1]
         own = own[np.lexsort((starts[own], ids[own]))]
         text = text[expand_ranges(at[own], lengths[own])]
         at_own = np.cumsum(lengths[own]) - lengths[own]
@@ -375,7 +394,7 @@ def _repeated_ranges(candidates: DataFrame, common: np.ndarray, n_buckets: int,
         return pa.table({"doc_id": distinct, "spans": pa.array(ranges, type=pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 
     return (
-        candidates.select("doc_id", "text", "anchors").mapInArrow(cut, "bucket int, ids binary, starts binary, counts binary, text binary")
+        candidates.select("doc_id", "text", "anchors").mapInArrow(cut, "bucket int, ids binary, starts binary, counts binary, anchors binary, text binary")
         .groupBy("bucket").applyInArrow(compare, "bucket int, ids binary, begin binary, end binary")
         .groupBy("bucket").applyInArrow(by_document, SPANS))
 

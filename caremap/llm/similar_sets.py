@@ -97,24 +97,30 @@ def _classes(documents: DataFrame) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _may_be(wanted: KeyFilter, ids: pa.Array) -> pa.Array:
+    return pa.array(wanted.may_hold(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64)))
+
+
 def _about(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """The texts whose doc_id is a `first`, and perhaps a few others: what is not needed is not shuffled."""
     wanted = KeyFilter.collect(firsts.select(F.col("first").alias("key")))
 
     @F.arrow_udf(BooleanType())
     def may_be_wanted(ids: pa.Array) -> pa.Array:
-        return pa.array(wanted.may_hold(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64)))
+        return _may_be(wanted, ids)
 
     return texts.where(may_be_wanted("doc_id"))
 
 
-def _shared_shingles(documents: DataFrame, n_buckets: int) -> DataFrame:
+def _shared_shingles(documents: DataFrame, firsts: DataFrame, n_buckets: int) -> DataFrame:
     """Packed by class: shingles of the first half of each set that other classes hold too."""
+    # Other documents of a class are left out here, not by _about: each task then needs one Python worker.
+    wanted = KeyFilter.collect(firsts.select(F.col("first").alias("key")))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen, held, size = set(), [], 0
-            for members in shingle_sets(batch["text"]):
+            for members in shingle_sets(batch["text"].filter(_may_be(wanted, batch["doc_id"]))):
                 key = set_key(members)
                 if len(members) and key not in seen:
                     seen.add(key)
@@ -142,7 +148,7 @@ def _shared_shingles(documents: DataFrame, n_buckets: int) -> DataFrame:
             keys=keys[kept], shingles=shingle, held_by=held_by[row[kept]].astype(np.uint32), sizes=sizes[kept])])
 
     return (
-        documents.select("text").mapInArrow(post, "bucket int, hashes binary, keys binary, sizes binary")
+        documents.select("doc_id", "text").mapInArrow(post, "bucket int, hashes binary, keys binary, sizes binary")
         .groupBy("bucket").applyInArrow(share, "bucket int, keys binary, shingles binary, held_by binary, sizes binary"))
 
 
@@ -311,7 +317,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     n_buckets = max(bucket_count(spark), min(total // BUCKET_SHINGLES, 1 << 16))
     firsts = classes.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"))
     texts = documents.select("doc_id", "text")
-    rarest = _rarest_shingles(_shared_shingles(_about(texts, firsts), n_buckets), n_buckets)
+    rarest = _rarest_shingles(_shared_shingles(texts, firsts, n_buckets), n_buckets)
     regions = connected_components(_region_edges(rarest))
     path = scratch_path(spark, "cells")
     deal_cells(firsts.join(regions, F.col("set_key") == F.col("node")).drop("node")).write.parquet(path)

@@ -12,7 +12,7 @@ from caremap import rules as R
 from caremap.functions.codes import pad_code, trim_ascii
 from caremap.operators.counting import round_ratio_half_up
 from caremap.plans.curate import (Curated, activity_key_rows, enrich_facilities,
-                                  normalise_facility_rows)
+                                  normalise_facility_rows, prepare_equipment)
 from caremap.plans.statistics import equipment_capacity_matrix
 from caremap.sources import registry
 
@@ -116,6 +116,24 @@ def department_group_capacity(cur: Curated) -> DataFrame:
         per_head.alias("capacite_pour_100000"))
 
 
+def legal_entity_concentration(equipment: DataFrame) -> DataFrame:
+    """How far the installed capacity of each department and equipment group rests with single owners.
+
+    ``equipment`` holds curated lines, each once; the owner is the facility's legal entity. Lines
+    without capacity are left out. The index is the sum of squared shares times 10,000.
+    """
+    capacity = F.col("capacite")
+    owned = equipment.where("capinstot > 0").groupBy(
+        "departement", "groupe_equipement", F.col("nofinessej_etab").alias("entite")).agg(
+        F.sum("capinstot").alias("capacite"))
+    total = F.sum(capacity)
+    return owned.groupBy("departement", "groupe_equipement").agg(
+        F.count("entite").alias("nb_entites"), total.alias("capacite_totale"),
+        F.min_by("entite", F.struct(-capacity, "entite")).alias("premiere_entite"),
+        (F.max(capacity) / total).alias("part_premiere"),
+        (F.sum(capacity * capacity) / (total * total) * 10000).alias("indice_concentration"))
+
+
 def facility_density_by_commune(cur: Curated) -> DataFrame:
     """Facilities per 100,000 inhabitants of every municipality of the region,
     those without any facility included."""
@@ -147,3 +165,8 @@ def department_group_capacity_job(spark: SparkSession, folder: str) -> DataFrame
 
 def facility_density_by_commune_job(spark: SparkSession, folder: str) -> DataFrame:
     return facility_density_by_commune(Curated.from_folder(spark, folder))
+
+
+def legal_entity_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
+    return legal_entity_concentration(prepare_equipment(
+        registry.read_equipment(spark, folder), latest_facility_versions_job(spark, folder)))

@@ -30,11 +30,20 @@ _LATEST = f"""(
   QUALIFY row_number() OVER (PARTITION BY nofinesset
                              ORDER BY datemaj DESC NULLS LAST, {_ORDER}) = 1)"""
 
-LATEST_FACILITY_VERSIONS_SQL = with_curated(
-    facilities_sql(f"departement IN ({REGION_LIST})").replace("FROM registre_etab", f"FROM {_LATEST} r")
-) + f"""
+_WITH_LATEST = with_curated(
+    facilities_sql(f"departement IN ({REGION_LIST})").replace("FROM registre_etab", f"FROM {_LATEST} r"))
+
+LATEST_FACILITY_VERSIONS_SQL = _WITH_LATEST + f"""
 SELECT f.*, l.datemaj FROM f JOIN {_LATEST} l ON f.nofinesset IS NOT DISTINCT FROM l.nofinesset"""
 
+LEGAL_ENTITY_CONCENTRATION_SQL = _WITH_LATEST + """
+SELECT departement, groupe_equipement, count(*) AS nb_entites, sum(cap) AS capacite_totale,
+       first(entite ORDER BY cap DESC, entite) AS premiere_entite, max(cap) / sum(cap) AS part_premiere,
+       sum(cap * cap) / (sum(cap) * sum(cap)) * 10000 AS indice_concentration
+FROM (SELECT departement, groupe_equipement, nofinessej_etab AS entite, sum(capinstot) AS cap
+      FROM e WHERE capinstot > 0 GROUP BY ALL) o
+GROUP BY departement, groupe_equipement"""
+
 DEPARTMENT_GROUP_CAPACITY_SQL = WITH_CURATED + """
 SELECT code_dept, nom_dept, g.groupe_equipement, d.population,
        CASE WHEN n IS NULL THEN 0.0 ELSE cap END AS capacite_totale,

@@ -69,6 +69,8 @@ JOBS = {
                                   planning_sql.DEPARTMENT_GROUP_CAPACITY_SQL),
     "facility_density_by_commune": (planning.facility_density_by_commune_job,
                                     planning_sql.FACILITY_DENSITY_BY_COMMUNE_SQL),
+    "legal_entity_concentration": (planning.legal_entity_concentration_job,
+                                   planning_sql.LEGAL_ENTITY_CONCENTRATION_SQL),
 }
 
 ORDERED = {"list_departments": (curate.list_departments, curated_sql.LIST_DEPARTMENTS_SQL)}
@@ -78,7 +80,8 @@ ORDERED = {"list_departments": (curate.list_departments, curated_sql.LIST_DEPART
 LARGER = ("prepare_facilities", "prepare_activities", "prepare_equipment",
           "facility_child_counts", "department_stats", "department_profile",
           "facility_detail", "orphan_rows", "label_group_mapping", "authorisation_renewals",
-          "latest_facility_versions", "department_group_capacity", "facility_density_by_commune")
+          "latest_facility_versions", "department_group_capacity", "facility_density_by_commune",
+          "legal_entity_concentration")
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

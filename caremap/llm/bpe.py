@@ -58,6 +58,7 @@ class TextEncoder:
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         self.special = [t["content"] for t in settings["added_tokens"]]
+        self.memos: list[_Memo] = []
         self.words = self._word_memo(settings)
         # Without a decoder the library joins the tokens' names with spaces.
         self.names = None if settings["decoder"] else [
@@ -94,7 +95,13 @@ class TextEncoder:
                 return tuple(self.whole(word))
             return tuple(chain.from_iterable(map(memo.__getitem__, pieces(lower))))
 
-        return _Memo(encode)
+        self.memos = [memo, _Memo(encode)]
+        return self.memos[1]
+
+    def forget(self) -> None:
+        """Free the memory for words: workers outlive their tasks and serve other stages."""
+        for memo in self.memos:
+            memo.clear()
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -170,6 +177,7 @@ def encode_documents(documents: DataFrame, vocabulary: str, leaf_chars: int = LE
                 batch = whole.slice(at, BATCH_ROWS)
                 ids = pa.array([encoder.encode(t.as_py()) for t in batch["text"]], type=pa.list_(pa.int32()))
                 yield batch.append_column("ids", ids)
+        encoder.forget()
 
     def encode_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in encode(batches):

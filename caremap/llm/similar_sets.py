@@ -22,6 +22,7 @@ never listed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from caremap.llm.arrow_text import blocks, expand_ranges, mix, utf8, word_hashes
-from caremap.llm.components import connected_components
 from caremap.llm.key_filter import KeyFilter
 from caremap.llm.packed import bucket_count, bucket_of, deal, unpack
+from caremap.operators.components import connected_components
 from caremap.session import scratch_path
 
 SHINGLE_WORDS = 5
@@ -40,6 +41,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 #: Shingles that one task compares, and sets of a larger region that stand in all of its cells.
 MAX_CELL, N_COMMON = 1 << 20, 32
+#: Texts that a task takes from a batch at a time.
+BATCH_ROWS = 1_000
 #: Shingles that a task deals out at a time, and about as many a bucket takes.
 DEALT_SHINGLES, BUCKET_SHINGLES = 500_000, 1_000_000
 
@@ -120,7 +123,9 @@ def _shared_shingles(documents: DataFrame, firsts: DataFrame, n_buckets: int) ->
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen, held, size = set(), [], 0
-            for members in shingle_sets(batch["text"].filter(_may_be(wanted, batch["doc_id"]))):
+            parts = (batch.slice(at, BATCH_ROWS) for at in range(0, batch.num_rows, BATCH_ROWS))
+            for members in chain.from_iterable(
+                    shingle_sets(part["text"].filter(_may_be(wanted, part["doc_id"]))) for part in parts):
                 key = set_key(members)
                 if len(members) and key not in seen:
                     seen.add(key)

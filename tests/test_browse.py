@@ -95,6 +95,6 @@ def test_bad_page_arguments(limit, offset):
 
 def test_no_join_carries_the_full_lists(spark, odd):
     # The list of a facility with millions of lines fits in memory once, not in every join and sort.
-    for profiles in (browse.facility_detail(odd),):
+    for profiles in (browse.facility_detail(odd), browse.facility_detail_lookup(odd, requested(spark))):
         above, _, below = profiles._jdf.queryExecution().optimizedPlan().toString().partition("Join")
         assert above.count("flatten(") == 2 and "flatten(" not in below

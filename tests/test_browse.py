@@ -11,6 +11,7 @@ from conftest import data_dir
 from caremap.operators.paging import check_page, page
 from caremap.plans import browse, browse_sql as B
 from caremap.plans.curate import Curated
+from caremap.plans.published import published_lookups
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +96,8 @@ def test_bad_page_arguments(limit, offset):
 
 def test_no_join_carries_the_full_lists(spark, odd):
     # The list of a facility with millions of lines fits in memory once, not in every join and sort.
-    for profiles in (browse.facility_detail(odd), browse.facility_detail_lookup(odd, requested(spark))):
+    ids = requested(spark)
+    for profiles in (browse.facility_detail(odd), browse.facility_detail_lookup(odd, ids),
+                     published_lookups(odd, ids)):
         above, _, below = profiles._jdf.queryExecution().optimizedPlan().toString().partition("Join")
         assert above.count("flatten(") == 2 and "flatten(" not in below

@@ -33,9 +33,9 @@ def name_marks(name: Column) -> Column:
     """
     text = F.concat(F.lit("  "), name, F.lit("  "))
     triples = F.transform(F.sequence(F.lit(1), F.length(name) + 2), lambda k: F.substring(text, k, F.lit(3)))
-    # A triple's second occurrence counts as another triple.
-    numbered = F.transform(triples, lambda t, k: F.xxhash64(
-        t, F.size(F.filter(F.slice(triples, F.lit(1), k + 1), lambda other: other == t))))
+    # A triple's second occurrence counts as another triple. Equal triples lie side by side in order.
+    ordered = F.array_sort(triples)
+    numbered = F.transform(ordered, lambda t, k: F.xxhash64(t, k - F.array_position(ordered, t)))
     return F.slice(F.array_sort(numbered), F.lit(1), 3 * F.floor(F.length(name) * 3 / 17).cast("int") + 1)
 
 
@@ -70,13 +70,16 @@ def duplicate_registrations(facilities: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(facilities.sparkSession)
     record = F.struct("code_insee", "groupe", fold_text("rs").alias("name"), "numvoie", "voie", "longitude", "latitude")
-    rows = facilities.select("nofinesset", record.alias("record")).where(
+    # Stored before any use, as each use would convert the position and fold the name again.
+    rows = facilities.select("nofinesset", record.alias("record")).checkpoint().where(
         "nofinesset is not null and record.code_insee is not null and record.groupe is not null and record.name <> ''"
-    ).where(F.size(_places("record")) > 0).checkpoint()
-    records = rows.groupBy("record").agg(F.min("nofinesset").alias("node")).checkpoint()
+    ).where("(record.numvoie is not null and record.voie is not null)"
+            " or (record.longitude is not null and record.latitude is not null)")
+    records = rows.groupBy("record").agg(F.min("nofinesset").alias("node")).select(
+        "node", "record", _places("record").alias("places"), name_marks(F.col("record.name")).alias("marks")).checkpoint()
 
-    marked = records.select("node", "record", F.explode(_places("record")).alias("place")).select(
-        "node", "record.code_insee", "record.groupe", "place", F.explode(name_marks(F.col("record.name"))).alias("mark"))
+    marked = records.select("node", "record.code_insee", "record.groupe", F.explode("places").alias("place"), "marks").select(
+        "node", "code_insee", "groupe", "place", F.explode("marks").alias("mark"))
     posted = marked.select("node", F.xxhash64("code_insee", "groupe", "place", "mark").alias("key"))
     pairs = posted.withColumnRenamed("node", "a").join(posted.withColumnRenamed("node", "b"), "key").where(
         "a < b").select("a", "b").distinct()

@@ -83,3 +83,17 @@ def test_current_facilities_with_misspelt_copies(spark):
 
 def test_no_facilities(spark):
     assert found(spark.createDataFrame([], COLUMNS)) == {}
+
+
+def test_positions_are_converted_once(spark):
+    converted = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def convert(x):
+        converted.add(1)
+        return x
+
+    rows = [(f"{k:03}", "31555", "g", "SSIAD", None, None, 1.0 + k, 43.0) for k in range(20)]
+    facilities = spark.createDataFrame(rows, COLUMNS).withColumn("longitude", convert("longitude"))
+    assert found(facilities) == {}
+    assert converted.value == len(rows)

@@ -22,6 +22,7 @@ def test_members_stay_and_most_others_go(spark, n_ids):
 @pytest.mark.parametrize("job", [
     curate.prepare_equipment_job,
     statistics.validation_report_job,
+    statistics.equipment_group_stats_job,
 ])
 def test_lines_without_a_facility_are_not_deduplicated(spark, job):
     plan = job(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from caremap.operators.membership import possible_members
-from caremap.plans import curate, deliveries, statistics
+from caremap.plans import curate, deliveries, planning, statistics
 
 
 @pytest.mark.parametrize("n_ids", [0, 1, 3_000])
@@ -23,6 +23,7 @@ def test_members_stay_and_most_others_go(spark, n_ids):
     curate.prepare_equipment_job,
     statistics.validation_report_job,
     statistics.equipment_group_stats_job,
+    planning.department_group_capacity_job,
 ])
 def test_lines_without_a_facility_are_not_deduplicated(spark, job):
     plan = job(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()

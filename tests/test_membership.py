@@ -25,6 +25,7 @@ def test_members_stay_and_most_others_go(spark, n_ids):
     statistics.equipment_group_stats_job,
     planning.department_group_capacity_job,
     statistics.equipment_capacity_matrix_job,
+    statistics.top_equipment_groups_job,
 ])
 def test_lines_without_a_facility_are_not_deduplicated(spark, job):
     plan = job(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()

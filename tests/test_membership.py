@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from caremap.operators.membership import possible_members
+from caremap.operators.relational import distinct_rows
 from caremap.plans import curate, deliveries, planning, statistics
 
 
@@ -32,6 +33,21 @@ def test_lines_without_a_facility_are_not_deduplicated(spark, job):
     assert "getbit" in plan[plan.index("Aggregate"):]
 
 
+@pytest.mark.parametrize("job", [
+    statistics.validation_report_job,
+])
+def test_statistics_deduplicate_lines_in_packed_form(spark, job):
+    plan = job(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    keys = [line for line in plan.splitlines() if "Aggregate [" in line and "libde#" in line]
+    assert keys and not any("libclient#" in line for line in keys)
+
+
+def test_packed_rows_differ_wherever_rows_differ(spark):
+    rows = [("1", "ab", "c"), ("1", "a", "bc"), ("1", "", None), ("1", None, ""), ("1", "", ""), ("2", "a", "bc")]
+    df = spark.createDataFrame(rows + rows, "id string, x string, y string")
+    assert sorted(r.id for r in distinct_rows(df, ["id"]).collect()) == ["1"] * 5 + ["2"]
+
+
 def test_capacities_of_other_regions_are_not_deduplicated(spark, scratch, monkeypatch):
     kept = []
     monkeypatch.setattr(deliveries, "possible_members",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from caremap.operators.membership import possible_members
 from caremap.operators.relational import distinct_rows
-from caremap.plans import curate, deliveries, planning, statistics
+from caremap.plans import curate, deliveries, planning, quality, statistics
 
 
 @pytest.mark.parametrize("n_ids", [0, 1, 3_000])
@@ -63,3 +63,15 @@ def test_capacities_of_other_regions_are_not_deduplicated(spark, scratch, monkey
     assert 1 <= kept[0].count() < 500
     found = deliveries.capacity_distribution(spark, f"{scratch}/capacities").collect()
     assert [(r.departement, r.nb_valeurs, r.mediane) for r in found] == [("31", 1, 5.0)]
+
+
+def test_rows_with_a_facility_are_not_gathered_to_find_orphans(spark, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(quality, "possible_members",
+                        lambda *given: kept.append(possible_members(*given)) or kept[-1])
+    facilities = spark.createDataFrame([("310000001",)], "nofinesset string")
+    lines = spark.createDataFrame([("310000001", "x")] * 500 + [("990000009", "y")] * 2, "nofinesset string, libde string")
+    found = quality.orphan_rows(facilities, lines.limit(0), lines, f"{scratch}/quarantine").collect()
+    assert [tuple(r) for r in found] == [("equipements", "990000009", 2)]
+    assert [rows.count() for rows in kept] == [2, 0]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/quarantine/equipements").collect()] == [("990000009", "y")] * 2

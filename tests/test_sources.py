@@ -42,6 +42,23 @@ def test_csv_scan_keeps_text_and_nulls_tokens(spark):
     ]
 
 
+def test_one_file_is_read_by_many_tasks(spark):
+    """Made-up values with line breaks, separators and stray quotes, cut at every few bytes."""
+    folder = tempfile.mkdtemp(prefix="csv-")
+    values = ["x", 'a"b', "two\nlines", 'q;"\n";\n\n"', "", None, " é ", "\r\nend"]
+    rows = [(f"{k:04}", values[k % 8], values[k * 5 % 7]) for k in range(300)]
+    rows += [("long", "\n" + "y" * 200 + "\n;" + "z" * 100 + '"\n', "end")] * 3
+    csv_writer(spark.createDataFrame(rows, "id string, x string, y string").coalesce(1), ";").save(f"{folder}/out")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("mapreduce.input.fileinputformat.split.maxsize", "37")
+    try:
+        got = csv_scan(spark, f"{folder}/out", ";", tokens=())
+        assert got.rdd.getNumPartitions() > 50
+        assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, rows))
+    finally:
+        hadoop.unset("mapreduce.input.fileinputformat.split.maxsize")
+
+
 def test_csv_scan_typed_reads_plain_numbers_only(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = write(folder, "equip.csv", AWKWARD)

@@ -16,6 +16,7 @@ from caremap.plans.planning import latest_facility_versions
 from caremap.sources import registry
 from caremap.sources.delimited import csv_scan, csv_writer
 from caremap.streaming import versions
+from caremap.streaming import ingest
 from caremap.streaming.ingest import (incremental_activity_ingest, incremental_equipment_ingest,
                                       incremental_facility_ingest,
                                       streaming_department_counts)
@@ -133,3 +134,18 @@ def test_latest_facilities_equal_the_batch_job(spark):
     landing, parts = land(spark, registry.FACILITIES, 4)
     got = versions.streaming_latest_facilities(spark, landing, communes, tempfile.mkdtemp(), max_files_per_trigger=2)
     assert same_rows(got, latest_facility_versions(csv_scan(spark, parts, ";", tokens=()), communes))
+
+
+def test_one_large_landed_file_is_staged_by_many_tasks(spark):
+    landing, state = tempfile.mkdtemp(), tempfile.mkdtemp()
+    with open(f"{landing}/a.csv", "w", encoding="utf-8") as file:
+        file.write("nofinesset;libde\n" + '310000001;"Foyer\nde vie"\n' * 40)
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("mapreduce.input.fileinputformat.split.maxsize", "100")
+    try:
+        ingest.staged_stream(spark, landing, state, ("nofinesset",))
+    finally:
+        hadoop.unset("mapreduce.input.fileinputformat.split.maxsize")
+    staged = spark.read.parquet(f"{state}/staged/part-0")
+    assert [tuple(r) for r in staged.collect()] == [("310000001", "Foyer\nde vie")] * 40
+    assert len(staged.inputFiles()) > 5

@@ -101,3 +101,13 @@ def test_no_join_carries_the_full_lists(spark, odd):
                      published_lookups(odd, ids)):
         above, _, below = profiles._jdf.queryExecution().optimizedPlan().toString().partition("Join")
         assert above.count("flatten(") == 2 and "flatten(" not in below
+
+
+def test_lookup_neither_shuffles_all_lines_nor_sorts_those_of_one_facility(spark, odd):
+    lines = browse.lookup_equipment_by_facility(odd, requested(spark))
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    attached, _, below = plan.partition("Aggregate")
+    assert "Join Inner" in attached and "strategy=shuffle_hash" in attached
+    # Lines go through the filter of possible ids only: no join by id comes before their de-duplication.
+    children = below[:below.index("Join LeftOuter")] if "Join LeftOuter" in below else below
+    assert children.count("LeftSemi") == 1 and "getbit" in children

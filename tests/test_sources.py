@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from caremap import rules as R
-from caremap.sources.delimited import csv_scan, csv_scan_typed, csv_writer
+from caremap.sources.delimited import csv_scan, csv_scan_typed, csv_writer, lines_are_records
 from caremap.sources.files import FileInfo
 from caremap.sources.landing import file_manifest, landing_ingest, source_integrity
 
@@ -59,6 +59,20 @@ def test_one_file_is_read_by_many_tasks(spark):
         hadoop.unset("mapreduce.input.fileinputformat.split.maxsize")
 
 
+def test_files_without_line_breaks_in_values_need_no_python(spark):
+    """Made-up lines, each kind in a file of its own."""
+    folder = tempfile.mkdtemp(prefix="csv-")
+    plain = write(folder, "plain.csv", 'a;b\n"x;y";""\n "q";\n  ;5\n"q""r"; é ')
+    assert not lines_are_records(spark, [plain], ";")  # a stray quote
+    plain = write(folder, "plain2.csv", 'a;b\n"x;y";""\n  ;5\n"q""r"; é ')
+    assert lines_are_records(spark, [plain], ";")
+    got = csv_scan(spark, plain, ";", tokens=())
+    assert "FileScan csv" in got._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in got.collect()] == [("x;y", ""), ("  ", "5"), ('q"r', " é ")]
+    for k, text in enumerate(('a;b\n"x\ny";2\n', 'a;b\n5" z;"open\n;x";2\n', "a;b\r\n1;2\r\n", "a;b\n1;2\n\n3;4", "a;b\n  \n")):
+        assert not lines_are_records(spark, [write(folder, f"{k}.csv", text)], ";")
+
+
 def test_csv_scan_typed_reads_plain_numbers_only(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = write(folder, "equip.csv", AWKWARD)

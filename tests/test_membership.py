@@ -46,6 +46,17 @@ def test_statistics_deduplicate_lines_in_packed_form(spark, job):
     assert keys and not any("libclient#" in line for line in keys)
 
 
+def test_equipment_lines_are_deduplicated_in_packed_form(spark):
+    line = ("310000001", "830", "Foyer", "5", "2020-01-01")
+    lines = spark.createDataFrame([line, line, (*line[:4], None)],
+                                  "nofinesset string, de string, libde string, capinstot string, dateautor string")
+    cleaned = curate.clean_equipment(lines)
+    assert [r.capinstot for r in cleaned.collect()] == [5.0, 5.0]
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    keys = [row for row in plan.splitlines() if "Aggregate [" in row]
+    assert keys and not any("dateautor#" in row for row in keys)
+
+
 def test_packed_rows_differ_wherever_rows_differ(spark):
     rows = [("1", "ab", "c"), ("1", "a", "bc"), ("1", "", None), ("1", None, ""), ("1", "", ""), ("2", "a", "bc")]
     df = spark.createDataFrame(rows + rows, "id string, x string, y string")

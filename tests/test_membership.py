@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from caremap.operators.membership import possible_members
-from caremap.operators.relational import distinct_rows
+from caremap.operators import relational
+from caremap.operators.membership import possible_members, split_members
+from caremap.operators.relational import distinct_rows, distinct_rows_by_hash
 from caremap.plans import curate, deliveries, planning, quality, statistics
 
 
@@ -63,6 +64,16 @@ def test_packed_rows_differ_wherever_rows_differ(spark):
     assert sorted(r.id for r in distinct_rows(df, ["id"]).collect()) == ["1"] * 5 + ["2"]
 
 
+def test_only_rows_that_may_repeat_are_compared(spark, monkeypatch):
+    split = []
+    monkeypatch.setattr(relational, "split_members", lambda *given: split.append(split_members(*given)) or split[-1])
+    rows = [(str(i), None if i % 2 else "x") for i in range(1_000)] + [("7", None), ("8", "x"), ("8", "x")]
+    df = spark.createDataFrame(rows, "id string, x string")
+    assert sorted(r.id for r in distinct_rows_by_hash(df, ["id"]).collect()) == sorted(str(i) for i in range(1_000))
+    compared, single = split[0]
+    assert 5 <= compared.count() < 500 and compared.count() + single.count() == len(rows)
+
+
 def test_capacities_of_other_regions_are_not_deduplicated(spark, scratch, monkeypatch):
     kept = []
     monkeypatch.setattr(deliveries, "possible_members",

@@ -94,3 +94,9 @@ def test_changes_between_deliveries(spark):
     got = sorted(tuple(r) for r in planning.registry_changes(old, new).collect())
     assert got == [("1", "removed", [], "09"), ("2", "changed", ["rs", "voie"], "31"), ("4", "added", [], "34")]
     assert planning.registry_changes(new, new).count() == 0
+
+
+def test_capacities_are_counted_by_their_own_columns(both):
+    plan = both[1].equipment_capacities._jdf.queryExecution().optimizedPlan().toString()
+    keys = [line for line in plan.splitlines() if "Aggregate [" in line and "capinstot#" in line]
+    assert keys and not any("libclient#" in line for line in keys)
